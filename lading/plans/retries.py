@@ -232,6 +232,16 @@ WHERE p.consumers > 0 GROUP BY p.topic
 """
 
 
+def process_with_retry(spark: SparkSession, root: str, handler=None, honor_delay: bool = False) -> DataFrame:
+    """Run a handler (default: reject records without a value) on every consumed record
+    with the topic's retry policy, keep the results, and return them."""
+    from lading.operators.handlers import process_with_retry as run_handler, reject_tombstones
+    results = run_handler(_consumed(spark, root), handler or reject_tombstones, honor_delay)
+    path = job_dir(spark, "process_with_retry", root) + "/results"
+    results.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("topic", "partition", "offset", "ok", "attempts", "errors", "recovery")
+
+
 def retry_chain_destinations(spark: SparkSession, root: str, max_hops: int = 10) -> DataFrame:
     """Follow the naming rule hop by hop from each retrying topic until a record rests:
     at a dead-letter name, a topic without a retrying policy, or after ``max_hops``."""
@@ -254,3 +264,10 @@ def retry_chain_destinations(spark: SparkSession, root: str, max_hops: int = 10)
             F.when(live, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"))
     return state.select("topic", "path", F.col("hops").cast("int").alias("hops"),
                         F.element_at("path", -1).alias("final_topic"))
+
+
+STREAMING_RETRY_ROUTER_SQL = f"""
+{RETRY_ROUTING_SQL}
+UNION ALL
+{DEAD_LETTER_ROUTING_SQL}
+"""

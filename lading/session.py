@@ -67,3 +67,30 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     if source is not None:
         path += "/" + hashlib.sha1(str(source).rstrip("/").encode()).hexdigest()[:12]
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (handlers, stateful functions).
+
+    Where the package is installed on every executor this is harmless; otherwise the
+    package is zipped once per application and shipped with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="lading-pkg-"), "lading.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
