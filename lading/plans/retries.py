@@ -80,7 +80,7 @@ def message_outcomes(spark: SparkSession, root: str) -> DataFrame:
 ATTEMPTS_SQL = """
 SELECT topic, "partition", "offset", count(DISTINCT attempt) AS n_attempts, count(*) AS n_ids,
        bool_or(ok) AS any_ok,
-       arg_max(error, attempt) FILTER (WHERE NOT ok) AS last_error
+       arg_max_null(error, attempt) FILTER (WHERE NOT ok) AS last_error
 FROM (SELECT DISTINCT ON (attempt_id) * FROM handler_attempts) GROUP BY ALL
 """
 
@@ -264,10 +264,3 @@ def retry_chain_destinations(spark: SparkSession, root: str, max_hops: int = 10)
             F.when(live, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"))
     return state.select("topic", "path", F.col("hops").cast("int").alias("hops"),
                         F.element_at("path", -1).alias("final_topic"))
-
-
-STREAMING_RETRY_ROUTER_SQL = f"""
-{RETRY_ROUTING_SQL}
-UNION ALL
-{DEAD_LETTER_ROUTING_SQL}
-"""

@@ -10,6 +10,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lading.functions.topics import dead_letter_topic, is_dead_letter, next_topic
 from lading.operators.sizing import broadcast_if_small
+from lading.plans.retries import DEAD_LETTER_ROUTING_SQL, RETRY_ROUTING_SQL
 from lading.session import ship_package
 from lading.sources.tables import read_table, table_path
 from lading.streaming.common import drain, run_dir, stream_files
@@ -96,3 +97,10 @@ def streaming_retry_router(spark: SparkSession, root: str, files_per_batch: int
     drain(router_query(messages, attempts, policies, run + "/outbox"), run + "/checkpoint")
     return spark.read.parquet(run + "/outbox").select(
         "source_topic", "partition", "offset", "target_topic", "key", "value")
+
+
+STREAMING_RETRY_ROUTER_SQL = f"""
+{RETRY_ROUTING_SQL}
+UNION ALL
+{DEAD_LETTER_ROUTING_SQL}
+"""
