@@ -35,13 +35,21 @@ def apply_topic_policy(records: DataFrame, policies: DataFrame) -> DataFrame:
 
 def attempt_summary(attempts: DataFrame) -> DataFrame:
     """Per record: distinct attempt numbers, attempt ids, whether any succeeded and the
-    error of the highest-numbered failed attempt.  Log rows written twice count once."""
-    logged = attempts.dropDuplicates(["attempt_id"])
-    last_failure = F.max(F.when(~F.col("ok"), F.struct("attempt", "error")))
-    return logged.groupBy(*RECORD_ID).agg(
+    error of the highest-numbered failed attempt.  Log rows written twice count once.
+
+    The log is shuffled once, on the record id.  Collapsing copies (by attempt id) and
+    the per-record aggregate then need no further exchange, since their keys contain the
+    record id, and the join with the records reuses the same partitioning.
+    """
+    placed = attempts.repartition(*RECORD_ID)
+    per_id = placed.groupBy(*RECORD_ID, "attempt_id").agg(
+        F.max("attempt").alias("attempt"), F.max(F.col("ok").cast("int")).alias("ok"),
+        F.max("error").alias("error"))
+    last_failure = F.max(F.when(F.col("ok") == 0, F.struct("attempt", "error")))
+    return per_id.groupBy(*RECORD_ID).agg(
         F.count_distinct("attempt").alias("n_attempts"),
         F.count(F.lit(1)).alias("n_attempt_ids"),
-        F.max(F.col("ok").cast("int")).alias("_any_ok"),
+        F.max("ok").alias("_any_ok"),
         last_failure["error"].alias("last_error"))
 
 
