@@ -54,3 +54,18 @@ def hex_to_long(s) -> Column:
     digits = F.regexp_replace(s, "^0+", "")
     value = F.conv(F.when(digits == "", F.lit("0")).otherwise(digits), 16, 10).try_cast("bigint")
     return F.when(s.rlike("^[0-9A-Fa-f]+$") & (F.length(digits) <= 16), value)
+
+
+def iso_timestamp(ts) -> Column:
+    """Fixed-width ISO-8601 text of a timestamp, to milliseconds."""
+    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSS")
+
+
+def random_id() -> Column:
+    """A random UUID text per row."""
+    return F.expr("uuid()")
+
+
+def bounded_random(n: int, seed: int | None = None) -> Column:
+    """A random integer in [0, n) per row."""
+    return F.floor(F.rand(seed) * n).cast("int")

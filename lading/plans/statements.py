@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lading.operators.relational import nest, partition_sizes
 from lading.session import job_dir
-from lading.sinks.files import read_json_lines, write_json_lines
+from lading.sinks.files import write_json_lines
+from lading.sources.files import read_json_lines
 from lading.sources.tables import read_table
 
 _log = logging.getLogger(__name__)

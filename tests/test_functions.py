@@ -99,3 +99,28 @@ def test_page_batches(spark):
     assert per == 10 and pages_per_batch(95, 10) == 10 and pages_per_batch(5, 10) == 1
     got = _one(spark, [(p,) for p in [1, 9, 10, 11, 20, 100, 101]], "p bigint", page_batch("p", per))
     assert got == [1, 1, 1, 2, 2, 10, 11]
+
+
+def test_read_pages_fetches_each_page_once(spark):
+    def fetch(page):
+        # A paged service made up for the test: page 3 is empty, 7 is partial.
+        if page == 3:
+            return []
+        return [(f"p{page}-{i}", float(i)) for i in range(2 if page == 7 else 10)]
+
+    from lading.sources.pages import read_pages
+    rows = read_pages(spark, fetch, 7, "name string, value double", slices=3).collect()
+    assert len(rows) == 10 * 5 + 2
+    assert {(r.page, r.position) for r in rows} == {(p, i) for p in range(1, 8) if p != 3
+                                                   for i in range(2 if p == 7 else 10)}
+
+
+def test_generated_keys_and_json_lines(spark, scratch):
+    from lading.sources.files import read_json_lines
+    from lading.sources.generated import keyed_rows
+    rows = keyed_rows(spark, 1000, 50).collect()
+    assert len(rows) == 1000 and all(0 <= r.key < 50 for r in rows)
+    spark.createDataFrame([('{"name":"a","n":1}',), ("",), ('{"name":"b","extra":true}',)], "value string") \
+        .coalesce(1).write.text(scratch + "/j")
+    got = read_json_lines(spark, scratch + "/j", "name string, n int").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([("a", 1), ("b", None)], key=repr)
