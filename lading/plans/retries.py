@@ -242,6 +242,16 @@ def process_with_retry(spark: SparkSession, root: str, handler=None, honor_delay
     return spark.read.parquet(path).select("topic", "partition", "offset", "ok", "attempts", "errors", "recovery")
 
 
+def handler_failure_audit(spark: SparkSession, root: str, handler=None) -> DataFrame:
+    """Run the handler with retries and append one audit row per failed try (record,
+    try number, error) to an audit table that never takes a row twice."""
+    from lading.operators.handlers import handler_failures
+    failures = handler_failures(process_with_retry(spark, root, handler))
+    path = job_dir(spark, "handler_failure_audit", root) + "/audit"
+    append_new(failures, path, ["topic", "partition", "offset", "attempt"])
+    return spark.read.parquet(path).select("topic", "partition", "offset", "attempt", "error")
+
+
 def retry_chain_destinations(spark: SparkSession, root: str, max_hops: int = 10) -> DataFrame:
     """Follow the naming rule hop by hop from each retrying topic until a record rests:
     at a dead-letter name, a topic without a retrying policy, or after ``max_hops``."""

@@ -208,3 +208,11 @@ def test_retry_chains(spark, root):
     got = {r.topic: (list(r.path), r.hops, r.final_topic) for r in retries.retry_chain_destinations(spark, root).collect()}
     assert got["ORDER_EVENT"] == (["ORDER_EVENT", "ORDER_EVENT_RETRY", "ORDER_EVENT_DLQ"], 2, "ORDER_EVENT_DLQ")
     assert got["audit_Retry_2"] == (["audit_Retry_2", "audit_DLQ"], 1, "audit_DLQ")
+
+
+def test_handler_failure_audit_once_per_failed_try(spark, root):
+    first = retries.handler_failure_audit(spark, root).collect()
+    again = retries.handler_failure_audit(spark, root).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    results = retries.process_with_retry(spark, root).collect()
+    assert len(first) == sum(len(r.errors) for r in results)

@@ -89,3 +89,27 @@ def test_router_independent_of_arrival_order(spark, data_dir, scratch):
     got = sorted(map(tuple, spark.read.parquet(out).select(*retries.ROUTE_COLUMNS).collect()), key=repr)
     want = retries.retry_routing(spark, root).unionByName(retries.dead_letter_routing(spark, root))
     assert got == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_changelog_stream_counts_every_occurrence(spark, data_dir, scratch):
+    from lading.plans import words
+    from lading.streaming import changelog as CL
+    root = os.path.join(data_dir, "sf0.001")
+    msgs = spark.read.parquet(table_path(root, "topic_messages")).where(F.col("topic") == "text-lines")
+    inbox, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    for part in range(3):
+        msgs.where(F.col("partition") == part).coalesce(1).write.mode("append").parquet(inbox)
+    for _ in range(2):
+        drain(CL.changelog_query(stream_files(spark, inbox, MESSAGE_SCHEMA, files_per_batch=1), out), ck)
+    got = spark.read.parquet(out).collect()
+    batch = words.word_count_changelog(spark, root).collect()
+    assert sorted((r.partition, r.offset, r.position, r.word) for r in got) == \
+        sorted((r.partition, r.offset, r.position, r.word) for r in batch)
+    per = {}
+    for r in got:
+        per.setdefault(r.word, []).append(r)
+    for rs in per.values():
+        assert sorted(r.running_count for r in rs) == list(range(1, len(rs) + 1))
+        for p in {r.partition for r in rs}:
+            mine = sorted((r for r in rs if r.partition == p), key=lambda r: (r.offset, r.position))
+            assert [r.running_count for r in mine] == sorted(r.running_count for r in mine)
