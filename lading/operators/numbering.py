@@ -41,6 +41,19 @@ def number_rows(df: DataFrame, order_by: list, partition_by: list[str] | None =
               .withColumn(_MID, F.monotonically_increasing_id())
               .checkpoint())
     local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
+    number = (F.lit(start) + F.col("_ld_s__ld_base") + local - F.col("_ld_s__ld_first")).cast("bigint")
+    if not groups:
+        # One slice per partition: a list as long as the partition count, proven small.
+        counts = sorted(placed.groupBy(_PID).agg(F.min(local).alias("first"), F.count(F.lit(1)).alias("n"))
+                        .collect())
+        base, rows = 0, []
+        for pid, first, n in counts:
+            rows.append((pid, first, base))
+            base += n
+        sl = F.broadcast(spark.createDataFrame(
+            rows, f"_ld_s_{_PID} int, _ld_s__ld_first bigint, _ld_s__ld_base bigint"))
+        return placed.join(sl, F.col(_PID) == F.col(f"_ld_s_{_PID}")).withColumn(name, number) \
+            .drop(*sl.columns, _PID, _MID)
     slices = (placed.groupBy(_PID, *groups)
               .agg(F.min(local).alias("_ld_first"), F.count(F.lit(1)).alias("_ld_n")))
     before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
@@ -50,6 +63,4 @@ def number_rows(df: DataFrame, order_by: list, partition_by: list[str] | None =
     cond = F.col(_PID) == F.col(f"_ld_s_{_PID}")
     for g in groups:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_ld_s_{g}"))
-    joined = placed.join(sl, cond, "inner")
-    number = (F.lit(start) + F.col("_ld_s__ld_base") + local - F.col("_ld_s__ld_first")).cast("bigint")
-    return joined.withColumn(name, number).drop(*sl.columns, _PID, _MID)
+    return placed.join(sl, cond, "inner").withColumn(name, number).drop(*sl.columns, _PID, _MID)

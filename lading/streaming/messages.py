@@ -8,7 +8,7 @@ from lading.functions.codec import bytes_long, long_bytes, text_bytes, utf8_text
 from lading.functions.text import tokens_by_word
 from lading.operators.messages import MESSAGE_SCHEMA, RECORD_ID, subscriptions
 from lading.sources.tables import read_table, table_path
-from lading.streaming.common import batch_sink, drain, latest_values, run_dir, stream_files
+from lading.streaming.common import batch_sink, drain, latest_values, run_dir, start, stream_files
 
 TEXT_TOPIC = "text-lines"
 STREAM_COUNTS_TOPIC = "word-counts"
@@ -113,19 +113,25 @@ def subscriber_query(messages: DataFrame, topics: list[str], sink: str):
 
 
 def fan_out_subscribers(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Deliver the log to every subscribing group, each with its own query and checkpoint,
-    and report per (group, topic) the records and partitions received."""
+    """Deliver the log to every subscribing group, each with its own query and checkpoint
+    (the queries run side by side), and report per (group, topic) the records and
+    partitions received."""
     run = run_dir(spark, "fan_out_subscribers", root)
     subs = subscriptions(read_table(spark, root, "group_offsets", ["group_id", "topic"]))
     plan: dict[str, list[str]] = {}
     for row in subs.collect():
         plan.setdefault(row["group_id"], []).append(row["topic"])
-    sinks = []
+    running = []
     for i, (group, topics) in enumerate(sorted(plan.items())):
         stream = stream_files(spark, table_path(root, "topic_messages"), MESSAGE_SCHEMA,
                               files_per_batch=files_per_batch)
         sink = f"{run}/group-{i}/received"
-        drain(subscriber_query(stream, topics, sink), f"{run}/group-{i}/checkpoint")
+        running.append((group, sink, start(subscriber_query(stream, topics, sink), f"{run}/group-{i}/checkpoint")))
+    sinks = []
+    for group, sink, query in running:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
         sinks.append((group, sink))
     received = None
     for group, sink in sinks:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from typing import Iterator
 
 import pandas as pd
@@ -20,8 +21,10 @@ ATTEMPT_SCHEMA = ("attempt_id bigint, topic string, partition int, offset bigint
 MESSAGE_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 ROUTE_SCHEMA = ("source_topic string, partition int, offset bigint, target_topic string, "
                 "key binary, value binary")
-STATE_SCHEMA = ("has_message boolean, key binary, value binary, attempts array<int>, "
-                "any_ok boolean, emitted boolean")
+# Records are grouped into blocks of consecutive offsets, so one call of the state
+# function serves up to BLOCK records and a block's state stays bounded.
+BLOCK = 1024
+STATE_SCHEMA = "blob binary"
 
 
 def routing_rules(policies: DataFrame) -> DataFrame:
@@ -40,38 +43,53 @@ def router_events(messages: DataFrame, attempts: DataFrame, rules: DataFrame) ->
     att = attempts.select("topic", "partition", "offset", F.lit(False).alias("is_message"),
                           F.lit(None).cast("binary").alias("key"), F.lit(None).cast("binary").alias("value"),
                           "attempt", "ok")
-    return msg.unionByName(att).join(broadcast_if_small(rules), "topic")
+    events = msg.unionByName(att).join(broadcast_if_small(rules), "topic")
+    return events.withColumn("block", F.floor(F.col("offset") / BLOCK).cast("bigint"))
 
 
-def route_record(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per-record state: the message (until routed), attempt numbers seen, any success.
+def _present(x) -> bool:
+    """Not null (None or NaN) in a pandas column."""
+    return x is not None and x == x
 
-    The record is forwarded once, in the micro-batch where both its message and its last
-    permitted attempt have arrived, in whichever order.  Afterwards only a small marker
-    stays, so late copies are not forwarded again.
+
+def route_block(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State of one block of records: per pending record its message (once it arrived),
+    the attempt numbers seen and whether one succeeded; and the offsets already routed.
+
+    A record is forwarded once, in the micro-batch where both its message and its last
+    permitted attempt have arrived, in whichever order.  Records that succeeded or were
+    forwarded keep no message bytes, and late copies are not forwarded again.
     """
-    topic, partition, offset = key
-    if state.exists:
-        has_message, k, v, attempts, any_ok, emitted = state.get
-        attempts = set(attempts or [])
-    else:
-        has_message, k, v, attempts, any_ok, emitted = False, None, None, set(), False, False
+    topic, partition, _ = key
+    pending, done = pickle.loads(state.get[0]) if state.exists else ({}, set())
+    touched = set()
     max_tries, target = None, None
     for pdf in events:
         max_tries, target = int(pdf["max_tries"].iloc[0]), pdf["target_topic"].iloc[0]
-        msgs = pdf[pdf["is_message"]]
-        if not has_message and len(msgs):
-            has_message, k, v = True, msgs["key"].iloc[0], msgs["value"].iloc[0]
-        tries = pdf[~pdf["is_message"]]
-        attempts.update(int(a) for a in tries["attempt"].dropna())
-        any_ok = any_ok or bool(tries["ok"].eq(True).any())
+        for off, is_msg, k, v, att, ok in zip(pdf["offset"], pdf["is_message"], pdf["key"], pdf["value"],
+                                              pdf["attempt"], pdf["ok"]):
+            off = int(off)
+            if off in done:
+                continue
+            rec = pending.setdefault(off, [False, None, None, set(), False])
+            if is_msg:
+                if not rec[0]:
+                    rec[0], rec[1], rec[2] = True, k, v
+            else:
+                if _present(att):
+                    rec[3].add(int(att))
+                rec[4] = rec[4] or (_present(ok) and bool(ok))
+            touched.add(off)
     out = []
-    if not emitted and has_message and not any_ok and max_tries is not None and len(attempts) >= max_tries:
-        out.append((topic, partition, offset, target, k, v))
-        emitted = True
-    if emitted or any_ok:
-        k, v = None, None
-    state.update((has_message, k, v, sorted(attempts), any_ok, emitted))
+    for off in sorted(touched):
+        rec = pending[off]
+        if rec[4]:
+            rec[1] = rec[2] = None
+        elif rec[0] and len(rec[3]) >= max_tries:
+            out.append((topic, partition, off, target, rec[1], rec[2]))
+            done.add(off)
+            del pending[off]
+    state.update((pickle.dumps((pending, done)),))
     yield pd.DataFrame(out, columns=["source_topic", "partition", "offset", "target_topic", "key", "value"])
 
 
@@ -80,8 +98,8 @@ def router_query(messages: DataFrame, attempts: DataFrame, policies: DataFrame,
     commits once, so a replayed batch is not published twice)."""
     ship_package(messages.sparkSession)
     routed = (router_events(messages, attempts, routing_rules(policies))
-              .groupBy("topic", "partition", "offset")
-              .applyInPandasWithState(route_record, ROUTE_SCHEMA, STATE_SCHEMA, "append",
+              .groupBy("topic", "partition", "block")
+              .applyInPandasWithState(route_block, ROUTE_SCHEMA, STATE_SCHEMA, "append",
                                       GroupStateTimeout.NoTimeout))
     return routed.writeStream.format("parquet").option("path", sink).outputMode("append")
 

@@ -113,3 +113,24 @@ def test_changelog_stream_counts_every_occurrence(spark, data_dir, scratch):
         for p in {r.partition for r in rs}:
             mine = sorted((r for r in rs if r.partition == p), key=lambda r: (r.offset, r.position))
             assert [r.running_count for r in mine] == sorted(r.running_count for r in mine)
+
+
+def test_router_attempts_only_batches_see_success(spark, scratch):
+    # Attempt and message rows made up for the test: record 0 succeeds on its last try,
+    # record 1 fails every try, and all attempts arrive before any message.
+    policies = spark.createDataFrame([("T", 1, 0, None, 2, "retry_topic", "_DLQ")],
+                                     "topic string, consumers int, interval_ms bigint, max_interval_ms bigint, "
+                                     "max_tries int, on_exhausted string, dead_letter_suffix string")
+    att_rows = [(1, "T", 0, 0, 1, None, False, "e"), (2, "T", 0, 0, 2, None, True, None),
+                (3, "T", 0, 1, 1, None, False, "e"), (4, "T", 0, 1, 2, None, False, "e")]
+    spark.createDataFrame(att_rows, RS.ATTEMPT_SCHEMA).coalesce(1).write.parquet(f"{scratch}/att")
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{scratch}/msg")
+    for step in range(2):
+        m = stream_files(spark, f"{scratch}/msg", MESSAGE_SCHEMA)
+        a = stream_files(spark, f"{scratch}/att", RS.ATTEMPT_SCHEMA)
+        drain(RS.router_query(m, a, policies, f"{scratch}/out"), f"{scratch}/ck")
+        if step == 0:
+            spark.createDataFrame([(b"k", b"v0", "T", 0, 0, None), (b"k", b"v1", "T", 0, 1, None)],
+                                  MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/msg")
+    got = [tuple(r) for r in spark.read.parquet(f"{scratch}/out").select(*retries.ROUTE_COLUMNS).collect()]
+    assert got == [("T", 0, 1, "T_RETRY", b"k", b"v1")]
