@@ -171,9 +171,22 @@ FROM p LEFT JOIN e ON p.topic = e.topic AND p."partition" = e."partition"
 
 
 def resume_after_restart(spark: SparkSession, root: str) -> DataFrame:
-    """Records each group must receive again after a stop: all not yet committed."""
+    """Records each group must receive again after a stop: all not yet committed.
+
+    The redelivered records are written first; only then are the groups' new positions
+    (one past the last record delivered per partition) appended to a commit log, so a
+    crash between the two steps redelivers rather than skips.
+    """
     offsets = read_table(spark, root, "group_offsets")
-    return M.records_to_redeliver(_records(spark, root), M.subscriptions(offsets), M.group_positions(offsets))
+    again = M.records_to_redeliver(_records(spark, root), M.subscriptions(offsets), M.group_positions(offsets))
+    out = job_dir(spark, "resume_after_restart", root)
+    replace_table(again, out + "/delivered")
+    delivered = spark.read.parquet(out + "/delivered")
+    commits = (delivered.groupBy("group_id", "topic", "partition")
+               .agg((F.max("offset") + 1).alias("committed_offset"))
+               .withColumn("committed_at", F.current_timestamp()))
+    replace_table(commits, out + "/commits")
+    return delivered.select("group_id", "topic", "partition", "offset", "key", "value")
 
 
 RESUME_AFTER_RESTART_SQL = f"""
