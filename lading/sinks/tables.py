@@ -70,3 +70,26 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", writer
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
+
+
+def insert_parents_returning_ids(parents: DataFrame, url: str, table: str, keys: list[str],
+                                 id_col: str = "ID", properties: dict | None = None) -> DataFrame:
+    """Insert parents a database does not hold yet and return (id, keys) for all of them.
+
+    New keys are found with an anti-join against the keys already stored, written without
+    the id column (the database assigns it), and the ids are read back after the write has
+    committed, so a retried task can neither insert a parent twice nor see an id that was
+    rolled back.  The table needs a unique constraint on ``keys``.
+    """
+    spark = parents.sparkSession
+
+    def stored() -> DataFrame:
+        reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+        for key, value in (properties or {}).items():
+            reader = reader.option(key, value)
+        return reader.load()
+
+    distinct = parents.select(*keys).distinct()
+    fresh = distinct.join(stored().select(*keys), keys, "left_anti")
+    write_jdbc(fresh, url, table, mode="append", properties=properties)
+    return stored().select(id_col, *keys).join(distinct, keys)

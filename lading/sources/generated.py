@@ -20,3 +20,9 @@ def message_feed(spark: SparkSession, topic: str, rows_per_second: int = 10, pay
     text = {"counter": F.col("value").cast("string"), "hex": to_hex("value"), "uuid": F.expr("uuid()")}[payload]
     return rate.select(F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
                        text_bytes(text).alias("value"), F.col("timestamp"))
+
+
+def from_rows(spark: SparkSession, rows: list, schema: str, slices: int | None = None) -> DataFrame:
+    """A small local list as a table, optionally spread over ``slices`` partitions."""
+    df = spark.createDataFrame(rows, schema)
+    return df.repartition(slices) if slices else df
