@@ -17,8 +17,9 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 def write_batches(df: DataFrame, path: str, batch_col: str = "batch", max_records_per_file: int = 0) -> None:
     """Write each batch into its own numbered folder (``batch=N``); a rerun replaces only
-    the batches it writes.  One job writes all batches in parallel."""
-    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    the batches it writes.  One job writes all batches in parallel, and rows are first
+    gathered by batch so each batch folder gets one file instead of one per task."""
+    writer = (df.repartition(batch_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(batch_col))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
