@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lading.functions.codec import hex_to_long, utf8_text
 from lading.operators import messages as M
+from lading.operators.numbering import number_rows
 from lading.session import job_dir
 from lading.sinks.tables import replace_table
 from lading.sinks.topics import publish_archive
@@ -84,6 +85,31 @@ FROM r GROUP BY topic, key
 """
 
 
+def messages_by_key_flat(spark: SparkSession, root: str) -> DataFrame:
+    """The flat form of ``messages_by_key`` for keys too hot to nest: one row per keyed
+    record with its key's totals and its 1-based place ``seq`` in the key's log order.
+
+    Numbering is parallel within a key, so a key holding a third of the log is spread
+    over many tasks instead of being gathered into one value.
+    """
+    recs = _records(spark, root).where(F.col("key").isNotNull()).select("topic", "key", "partition", "offset", "value")
+    totals = recs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n_messages"),
+                                              F.count_distinct("partition").alias("n_partitions"))
+    numbered = number_rows(recs, ["partition", "offset"], ["topic", "key"], name="seq")
+    return numbered.join(totals, ["topic", "key"]).select(
+        "topic", "key", "n_messages", "n_partitions", "seq", "partition", "offset", "value")
+
+
+MESSAGES_BY_KEY_FLAT_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages WHERE key IS NOT NULL)
+SELECT topic, key, count(*) OVER (PARTITION BY topic, key) AS n_messages,
+       CAST(count(DISTINCT "partition") OVER (PARTITION BY topic, key) AS BIGINT) AS n_partitions,
+       row_number() OVER (PARTITION BY topic, key ORDER BY "partition", "offset") AS seq,
+       "partition", "offset", value
+FROM r
+"""
+
+
 def key_partition_violations(spark: SparkSession, root: str) -> DataFrame:
     """Keys found in more than one partition of a topic."""
     return M.key_partition_violations(_records(spark, root))

@@ -72,12 +72,14 @@ SELECT year, count(*) AS n_movies, list(movie_id ORDER BY movie_id) AS movie_ids
 
 def frequency_load(spark: SparkSession, root: str, writers: int = 5) -> DataFrame:
     """Count each year value and write the counts through at most ``writers`` concurrent
-    writers; the rows per writer are logged.  Returns the counts."""
+    writers; the rows per writer are saved next to the counts and logged.  Returns the
+    counts."""
     years = read_table(spark, root, "movie_titles", ["year"])
     counts = years.groupBy(F.col("year").alias("n")).agg(F.count(F.lit(1)).alias("occurrences"))
     path = job_dir(spark, "frequency_load", root) + "/counts"
     per_writer = write_bounded(counts, path, writers)
-    for r in per_writer.collect():
+    per_writer.write.mode("overwrite").parquet(path + "-writers")
+    for r in spark.read.parquet(path + "-writers").collect():
         _log.info("writer %s wrote %d rows", r["writer"], r["rows"])
     return spark.read.parquet(path).select(F.col("n").cast("int").alias("n"), "occurrences")
 

@@ -14,8 +14,16 @@ TEXT_TOPIC = "text-lines"
 STREAM_COUNTS_TOPIC = "word-counts"
 
 
-def once_per_record(stream: DataFrame) -> DataFrame:
-    """Drop copies of a record across the whole stream (state keyed by record id)."""
+def once_per_record(stream: DataFrame, within: str | None = None) -> DataFrame:
+    """Drop copies of a record across the stream.
+
+    By default every record id seen is kept in state, which is exact for copies arriving
+    at any distance.  With ``within`` (for example ``"2 days"``) ids are kept only while
+    the producer time of their records is within that delay of the watermark, which
+    bounds the state for logs whose copies arrive close together.
+    """
+    if within:
+        return stream.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(RECORD_ID)
     return stream.dropDuplicates(RECORD_ID)
 
 

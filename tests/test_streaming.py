@@ -134,3 +134,18 @@ def test_router_attempts_only_batches_see_success(spark, scratch):
                                   MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/msg")
     got = [tuple(r) for r in spark.read.parquet(f"{scratch}/out").select(*retries.ROUTE_COLUMNS).collect()]
     assert got == [("T", 0, 1, "T_RETRY", b"k", b"v1")]
+
+
+def test_bounded_dedupe_drops_close_copies(spark, scratch):
+    # Message rows made up for the test: record (T, 0, 1) is archived twice.
+    rows = [(b"k", b"a", "T", 0, 0, None), (b"k", b"b", "T", 0, 1, None), (b"k", b"b", "T", 0, 1, None),
+            (None, b"c", "T", 1, 0, None)]
+    import datetime
+    t0 = datetime.datetime(2026, 3, 1)
+    rows = [r[:5] + (t0 + datetime.timedelta(minutes=i),) for i, r in enumerate(rows)]
+    rows[2] = rows[1]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in")
+    stream = MS.once_per_record(stream_files(spark, f"{scratch}/in", MESSAGE_SCHEMA), within="1 hour")
+    drain(stream.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ck")
+    got = sorted((r.topic, r.partition, r.offset) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("T", 0, 0), ("T", 0, 1), ("T", 1, 0)]
