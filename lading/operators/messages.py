@@ -22,6 +22,18 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_ID)
 
 
+def archive_layout(messages: DataFrame) -> DataFrame:
+    """Distinct records laid out for an archive partitioned by topic.
+
+    Range partitioning on (topic, partition, offset) is the only shuffle: it already
+    clusters copies together for the de-duplication, gives each task a contiguous run of
+    one topic (about one file per task instead of one per task and topic), and leaves
+    offsets sorted in the files, so offset filters skip row groups when replaying.
+    """
+    placed = messages.repartitionByRange(*RECORD_ID)
+    return placed.dropDuplicates(RECORD_ID).sortWithinPartitions(*RECORD_ID)
+
+
 def archive_summary(records: DataFrame) -> DataFrame:
     """Per topic: records, partitions, null keys and values, first and last producer time."""
     return records.groupBy("topic").agg(

@@ -35,7 +35,8 @@ def archive_topics(spark: SparkSession, root: str) -> DataFrame:
     """Write every record once into an archive partitioned by topic (a rerun replaces it)
     and report per topic what the archive holds."""
     path = job_dir(spark, "archive_topics", root) + "/archive"
-    replace_table(_records(spark, root).select(*M.MESSAGE_COLUMNS), path, partition_by=["topic"])
+    records = M.archive_layout(read_table(spark, root, "topic_messages"))
+    replace_table(records.select(*M.MESSAGE_COLUMNS), path, partition_by=["topic"])
     return M.archive_summary(read_archive(spark, path))
 
 
@@ -52,7 +53,8 @@ FROM r GROUP BY topic
 def dedupe_redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
     """Turn an at-least-once archive into one row per record, written partitioned by topic."""
     path = job_dir(spark, "dedupe_redelivered_messages", root) + "/records"
-    replace_table(_records(spark, root).select(*M.MESSAGE_COLUMNS), path, partition_by=["topic"])
+    records = M.archive_layout(read_table(spark, root, "topic_messages"))
+    replace_table(records.select(*M.MESSAGE_COLUMNS), path, partition_by=["topic"])
     return read_archive(spark, path)
 
 
