@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from typing import Iterator
 
 import pandas as pd
@@ -17,27 +18,34 @@ from lading.streaming.common import drain, run_dir, stream_files
 
 TEXT_TOPIC = "text-lines"
 CHANGE_SCHEMA = "partition int, offset bigint, position int, word string, running_count bigint"
+# Words are spread over this many state buckets by a hash; one call of the state function
+# serves a whole bucket, and a bucket's state is the counts of its words.
+BUCKETS = 1024
 
 
 def number_occurrences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Continue a word's count over this micro-batch's occurrences, in log order."""
-    (word,) = key
-    seen = state.get[0] if state.exists else 0
-    occ = pd.concat(list(batches), ignore_index=True).sort_values(["partition", "offset", "position"])
-    occ = occ.assign(word=word, running_count=range(seen + 1, seen + 1 + len(occ)))
-    state.update((seen + len(occ),))
+    """Continue each word's count over this micro-batch's occurrences, in log order."""
+    counts = pickle.loads(state.get[0]) if state.exists else {}
+    occ = pd.concat(list(batches), ignore_index=True).sort_values(["word", "partition", "offset", "position"])
+    rank = occ.groupby("word", sort=False).cumcount() + 1
+    base = occ["word"].map(lambda w: counts.get(w, 0))
+    occ = occ.assign(running_count=(base + rank).astype("int64"))
+    for word, n in occ.groupby("word", sort=False).size().items():
+        counts[word] = counts.get(word, 0) + int(n)
+    state.update((pickle.dumps(counts),))
     yield occ[["partition", "offset", "position", "word", "running_count"]]
 
 
-def changelog_query(messages: DataFrame, sink: str):
+def changelog_query(messages: DataFrame, sink: str, buckets: int = BUCKETS):
     """One output row per word occurrence with the word's count so far; every update is
     published (file sink, each micro-batch committed once)."""
     ship_package(messages.sparkSession)
     text = messages.dropDuplicates(["partition", "offset"]).select("partition", "offset", utf8_text("value").alias("t"))
-    occ = text.select("partition", "offset", F.posexplode(tokens_by_word("t")).alias("position", "word")) \
-        .withColumn("position", F.col("position").cast("int"))
-    changes = occ.groupBy("word").applyInPandasWithState(
-        number_occurrences, CHANGE_SCHEMA, "count bigint", "append", GroupStateTimeout.NoTimeout)
+    occ = (text.select("partition", "offset", F.posexplode(tokens_by_word("t")).alias("position", "word"))
+           .withColumn("position", F.col("position").cast("int"))
+           .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))))
+    changes = occ.groupBy("bucket").applyInPandasWithState(
+        number_occurrences, CHANGE_SCHEMA, "blob binary", "append", GroupStateTimeout.NoTimeout)
     return changes.writeStream.format("parquet").option("path", sink).outputMode("append")
 
 
