@@ -216,3 +216,28 @@ def test_handler_failure_audit_once_per_failed_try(spark, root):
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     results = retries.process_with_retry(spark, root).collect()
     assert len(first) == sum(len(r.errors) for r in results)
+
+
+def test_reruns_add_no_duplicates(spark, root):
+    for job, ids in ((retries.retry_routing, ["source_topic", "partition", "offset"]),
+                     (retries.dead_letter_routing, ["source_topic", "partition", "offset"]),
+                     (retries.failure_log, ["attempt_id"])):
+        first = job(spark, root).count()
+        again = job(spark, root)
+        assert again.count() == first == again.dropDuplicates(ids).count()
+
+
+def test_statement_export_keeps_nulls_and_replaces_folder(spark, root):
+    from lading.session import job_dir
+    statements.customer_statements(spark, root)
+    docs = statements.customer_statements(spark, root)
+    path = job_dir(spark, "customer_statements", root) + "/documents"
+    text = [r.value for r in spark.read.text(path).collect()]
+    assert len(text) == docs.count()
+    assert any('"description":null' in t for t in text)
+
+
+def test_word_count_files_replaces_output(spark, root):
+    first = sorted(r.line for r in words.word_count_files(spark, root).collect())
+    again = sorted(r.line for r in words.word_count_files(spark, root).collect())
+    assert first == again and len(first) == words.word_count_by_space(spark, root).count()

@@ -149,3 +149,23 @@ def test_bounded_dedupe_drops_close_copies(spark, scratch):
     drain(stream.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ck")
     got = sorted((r.topic, r.partition, r.offset) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [("T", 0, 0), ("T", 0, 1), ("T", 1, 0)]
+
+
+def test_subscriber_restarted_alone_resumes(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    msgs = spark.read.parquet(table_path(root, "topic_messages"))
+    inbox = f"{scratch}/in"
+    msgs.where(F.col("offset") < 100).coalesce(1).write.parquet(inbox)
+
+    def run(group):
+        stream = stream_files(spark, inbox, MESSAGE_SCHEMA)
+        drain(MS.subscriber_query(stream, ["ORDER_EVENT", "NOTICE"], f"{scratch}/{group}/out"), f"{scratch}/{group}/ck")
+        return spark.read.parquet(f"{scratch}/{group}/out").count()
+
+    first_a, first_b = run("a"), run("b")
+    assert first_a == first_b > 0
+    msgs.where(F.col("offset") >= 100).coalesce(1).write.mode("append").parquet(inbox)
+    later_a = run("a")
+    assert later_a > first_a
+    assert spark.read.parquet(f"{scratch}/b/out").count() == first_b
+    assert run("b") == later_a
