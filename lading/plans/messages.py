@@ -238,6 +238,16 @@ def start_from_latest(spark: SparkSession, root: str, started_at: str = "2026-03
     return M.read_after_snapshot(recs, snapshot).select(*M.MESSAGE_COLUMNS)
 
 
+START_FROM_LATEST_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages),
+s AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM r
+      WHERE "timestamp" <= TIMESTAMPTZ '2026-03-16 00:00:00+00' GROUP BY ALL)
+SELECT r.key, r.value, r.topic, r."partition", r."offset", r."timestamp"
+FROM r LEFT JOIN s ON r.topic = s.topic AND r."partition" = s."partition"
+WHERE s.end_offset IS NULL OR r."offset" >= s.end_offset
+"""
+
+
 def publish_and_read_back(spark: SparkSession, root: str, partitions: int = 4) -> DataFrame:
     """Publish every record keyed to ``<topic>-echo``, read the echo topics back from the
     earliest offset and check every value arrived under its key."""

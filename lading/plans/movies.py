@@ -58,6 +58,13 @@ def movies_with_year_ids(spark: SparkSession, root: str, strategy: str = "join")
     return written.select("movie_id", "name", "year", "year_id")
 
 
+MOVIES_WITH_YEAR_IDS_SQL = """
+SELECT movie_id, name, year,
+       CASE WHEN year IS NOT NULL THEN sha256(to_json([CAST(year AS VARCHAR)])) END AS year_id
+FROM movie_titles
+"""
+
+
 def movies_by_year(spark: SparkSession, root: str) -> DataFrame:
     """One row per year (null is one year) with its films' ids in ascending order."""
     movies = read_table(spark, root, "movie_titles", ["movie_id", "year"])

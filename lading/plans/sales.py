@@ -34,6 +34,12 @@ def sales_by_store_product(spark: SparkSession, root: str) -> DataFrame:
         "sale_id", "store", "product", "amount", "units", "sold_at", "group_id")
 
 
+SALES_BY_STORE_PRODUCT_SQL = """
+SELECT sale_id, store, product, amount, units, sold_at, sha256(to_json([store, product])) AS group_id
+FROM till_sales
+"""
+
+
 def sales_totals_by_store_product(spark: SparkSession, root: str) -> DataFrame:
     """Sales count and amount and unit sums per pair (returns included)."""
     sales = read_table(spark, root, "till_sales", ["store", "product", "amount", "units"])

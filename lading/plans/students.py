@@ -256,3 +256,26 @@ def incremental_student_load(spark: SparkSession, root: str) -> DataFrame:
     load_students(classify_lines(first), paths)
     merge_students(classify_lines(rest), paths)
     return read_loaded(spark, paths)
+
+
+RELOAD_STUDENTS_SQL = NORMALIZE_AND_LOAD_STUDENTS_SQL
+
+INCREMENTAL_STUDENT_LOAD_SQL = VALIDATE_ENROLMENT_LINES_SQL.join(["WITH v0 AS (", """),
+v AS (SELECT v0.*, e.source_file FROM v0 JOIN enrolment_lines e ON e.line_id = v0.line_id),
+f AS (SELECT source_file, row_number() OVER (ORDER BY source_file) AS k, count(*) OVER () AS n
+      FROM (SELECT DISTINCT source_file FROM enrolment_lines)),
+vf AS (SELECT v.*, f.k <= f.n // 2 AS early FROM v JOIN f ON v.source_file = f.source_file),
+s1 AS (SELECT DISTINCT ON (name) name, school_name FROM vf WHERE status = 'ok' AND early ORDER BY name, line_id),
+k1 AS (SELECT school_name, row_number() OVER (ORDER BY school_name) AS school_id FROM (SELECT DISTINCT school_name FROM s1)),
+t1 AS (SELECT row_number() OVER (ORDER BY name) AS student_id, name, school_name FROM s1),
+s2 AS (SELECT DISTINCT ON (name) name, school_name FROM vf WHERE status = 'ok' AND NOT early ORDER BY name, line_id),
+new AS (SELECT * FROM s2 WHERE name NOT IN (SELECT name FROM s1)),
+k2 AS (SELECT school_name, (SELECT coalesce(max(school_id), 0) FROM k1) + row_number() OVER (ORDER BY school_name) AS school_id
+       FROM (SELECT DISTINCT school_name FROM new WHERE school_name NOT IN (SELECT school_name FROM k1))),
+k AS (SELECT * FROM k1 UNION ALL SELECT * FROM k2),
+t2 AS (SELECT (SELECT coalesce(max(student_id), 0) FROM t1) + row_number() OVER (ORDER BY name) AS student_id,
+              name, school_name FROM new),
+t AS (SELECT * FROM t1 UNION ALL SELECT * FROM t2)
+SELECT CAST(t.student_id AS BIGINT) AS student_id, t.name AS student_name, CAST(k.school_id AS BIGINT) AS school_id,
+       t.school_name
+FROM t JOIN k ON t.school_name = k.school_name"""])
