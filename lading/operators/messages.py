@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from lading.operators.numbering import number_rows
 from lading.operators.relational import nest
+from lading.operators.sizing import broadcast_if_small
 
 MESSAGE_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -25,13 +26,13 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 def archive_layout(messages: DataFrame) -> DataFrame:
     """Distinct records laid out for an archive partitioned by topic.
 
-    Range partitioning on (topic, partition, offset) is the only shuffle: it already
-    clusters copies together for the de-duplication, gives each task a contiguous run of
-    one topic (about one file per task instead of one per task and topic), and leaves
-    offsets sorted in the files, so offset filters skip row groups when replaying.
+    Copies are collapsed first, map-side and then by a hash shuffle, so even a record
+    archived a great many times costs one row per map task.  A range partitioning on
+    (topic, partition, offset) then gives each task a contiguous run of one topic (about
+    one file per task instead of one per task and topic) with offsets sorted, so offset
+    filters skip row groups when replaying.
     """
-    placed = messages.repartitionByRange(*RECORD_ID)
-    return placed.dropDuplicates(RECORD_ID).sortWithinPartitions(*RECORD_ID)
+    return distinct_records(messages).repartitionByRange(*RECORD_ID).sortWithinPartitions(*RECORD_ID)
 
 
 def archive_summary(records: DataFrame) -> DataFrame:
@@ -78,9 +79,13 @@ def subscriptions(offsets: DataFrame) -> DataFrame:
 
 def records_to_redeliver(records: DataFrame, subs: DataFrame, positions: DataFrame) -> DataFrame:
     """Per group, every record at or past its committed position; all records of a
-    subscribed partition the group never committed (start from earliest)."""
-    pos = positions.select("group_id", "topic", "partition", "position")
-    return (records.join(subs, "topic")
+    subscribed partition the group never committed (start from earliest).
+
+    Subscriptions and positions are joined on the topic, a hot key, so both are broadcast
+    once their row counts are checked; a busy topic is then never one task's work.
+    """
+    pos = broadcast_if_small(positions.select("group_id", "topic", "partition", "position"))
+    return (records.join(broadcast_if_small(subs), "topic")
             .join(pos, ["group_id", "topic", "partition"], "left")
             .where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
             .select("group_id", "topic", "partition", "offset", "key", "value"))
@@ -114,7 +119,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     """
     tp = ["topic", "partition"]
     present = messages.select(*tp, "offset").distinct()
-    bounds = present.groupBy(*tp).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    bounds = broadcast_if_small(present.groupBy(*tp).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")))
     starts = (present.select(*tp, (F.col("offset") + 1).alias("offset"))
               .join(present, [*tp, "offset"], "left_anti")
               .join(bounds, tp).where(F.col("offset") < F.col("hi"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from lading.operators.sizing import broadcast_if_small
 from lading.session import work_root
 
-_PID, _MID = "_ld_pid", "_ld_mid"
+_PID, _MID, _TIE = "_ld_pid", "_ld_mid", "_ld_tie"
 
 
 def _sort_col(c) -> Column:
@@ -28,14 +28,16 @@ def number_rows(df: DataFrame, order_by: list, partition_by: list[str] | None =
     """Add ``name``: ``start``, ``start + 1``, ... in ``order_by`` order within each group.
 
     ``order_by`` holds column names or sort expressions (``F.col("x").desc_nulls_last()``).
-    Rows that tie on ``order_by`` get distinct numbers in an unspecified order.  Group
-    columns are compared null-safely, so a null group is a group.
+    Rows that tie on ``order_by`` get distinct numbers in an unspecified order: a random
+    tiebreaker joins the range keys, so many equal rows still spread over partitions.
+    Group columns are compared null-safely, so a null group is a group.
     """
     spark = df.sparkSession
     work_root(spark)
     groups = list(partition_by or [])
-    keys = [F.col(g).asc_nulls_first() for g in groups] + [_sort_col(c) for c in order_by]
-    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    keys = [F.col(g).asc_nulls_first() for g in groups] + [_sort_col(c) for c in order_by] + [F.col(_TIE)]
+    tied = df.withColumn(_TIE, F.rand(17))
+    ranged = tied.repartitionByRange(num_partitions, *keys) if num_partitions else tied.repartitionByRange(*keys)
     placed = (ranged.sortWithinPartitions(*keys)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id())
@@ -53,7 +55,7 @@ def number_rows(df: DataFrame, order_by: list, partition_by: list[str] | None =
         sl = F.broadcast(spark.createDataFrame(
             rows, f"_ld_s_{_PID} int, _ld_s__ld_first bigint, _ld_s__ld_base bigint"))
         return placed.join(sl, F.col(_PID) == F.col(f"_ld_s_{_PID}")).withColumn(name, number) \
-            .drop(*sl.columns, _PID, _MID)
+            .drop(*sl.columns, _PID, _MID, _TIE)
     slices = (placed.groupBy(_PID, *groups)
               .agg(F.min(local).alias("_ld_first"), F.count(F.lit(1)).alias("_ld_n")))
     before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
@@ -63,4 +65,4 @@ def number_rows(df: DataFrame, order_by: list, partition_by: list[str] | None =
     cond = F.col(_PID) == F.col(f"_ld_s_{_PID}")
     for g in groups:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_ld_s_{g}"))
-    return placed.join(sl, cond, "inner").withColumn(name, number).drop(*sl.columns, _PID, _MID)
+    return placed.join(sl, cond, "inner").withColumn(name, number).drop(*sl.columns, _PID, _MID, _TIE)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lading.functions.json import is_blank, json_object, string_field
 from lading.operators.numbering import number_rows
 from lading.operators.relational import first_per_key
+from lading.operators.sizing import broadcast_if_small
 from lading.session import job_dir
 from lading.sinks.tables import replace_table, truncate_table
 from lading.sources.tables import read_table
@@ -105,7 +106,7 @@ def load_students(checked: DataFrame, paths: dict[str, str], on_bad: str = "quar
     replace_table(schools.select("school_id", "school_name"), paths["schools"])
     students = number_rows(kept.select(F.col("name").alias("student_name"), "school_name"),
                            ["student_name"], name="student_id")
-    sch = students.sparkSession.read.parquet(paths["schools"])
+    sch = broadcast_if_small(students.sparkSession.read.parquet(paths["schools"]))
     linked = students.join(sch, "school_name").select("student_id", "student_name", "school_id")
     replace_table(linked, paths["students"])
 
@@ -113,7 +114,7 @@ def load_students(checked: DataFrame, paths: dict[str, str], on_bad: str = "quar
 def read_loaded(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The student table with each student's school name, through its foreign key."""
     students = spark.read.schema(STUDENT_SCHEMA).parquet(paths["students"])
-    schools = spark.read.schema(SCHOOL_SCHEMA).parquet(paths["schools"])
+    schools = broadcast_if_small(spark.read.schema(SCHOOL_SCHEMA).parquet(paths["schools"]))
     return (students.join(schools, "school_id", "left")
             .select("student_id", "student_name", "school_id", "school_name"))
 

@@ -84,3 +84,14 @@ def test_partition_by_key_laws(spark):
             mine = sorted((r for r in recs if r.key is not None and bytes(r.key) == key), key=lambda r: r.offset)
             src = [(r.source_partition, r.source_offset) for r in mine]
             assert src == sorted(src)
+
+
+def test_number_rows_spreads_a_hot_tie(spark):
+    # A third of the rows share one order key.
+    df = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, F.lit(5)).otherwise(F.col("id")).alias("k"))
+    out = number_rows(df, ["k"], name="n", num_partitions=6).withColumn("pid", F.spark_partition_id())
+    rows = out.collect()
+    assert sorted(r.n for r in rows) == list(range(1, 3001))
+    ordered = sorted(rows, key=lambda r: r.n)
+    assert [r.k for r in ordered] == sorted(r.k for r in rows)
+    assert len({r.pid for r in rows if r.k == 5}) > 1
