@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -26,19 +27,48 @@ def stream_files(spark: SparkSession, path: str, schema: str, fmt: str = "parque
     return reader.load(path)
 
 
-def start(writer, checkpoint: str, once: bool = True, poll: str = DEFAULT_POLL, name: str | None = None):
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_settings(spark: SparkSession, state_partitions: int | None):
+    """Settings a stateful query keeps for its whole life, applied while it starts.
+
+    State is split into ``state_partitions`` parts (default: the cluster's parallelism,
+    not the batch default of 200 shuffle partitions) and kept in RocksDB unless the
+    session names another store.
+    """
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    chosen = spark.conf.get(STATE_PROVIDER, None)
+    default_store = not chosen or chosen.endswith("HDFSBackedStateStoreProvider")
+    if default_store:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+        if default_store and chosen:
+            spark.conf.set(STATE_PROVIDER, chosen)
+
+
+def start(writer, checkpoint: str, once: bool = True, poll: str = DEFAULT_POLL, name: str | None = None,
+          state_partitions: int | None = None):
     """Start a query on ``checkpoint``: drain what is available and stop (``once``), or
-    keep polling every ``poll``."""
+    keep polling every ``poll``.  A restart on the same checkpoint keeps the state
+    partitioning of the first start."""
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=poll)
-    return writer.start()
+    with _state_settings(SparkSession.getActiveSession(), state_partitions):
+        return writer.start()
 
 
-def drain(writer, checkpoint: str, name: str | None = None) -> None:
+def drain(writer, checkpoint: str, name: str | None = None, state_partitions: int | None = None) -> None:
     """Run a query until it has processed everything available, then return."""
-    query = start(writer, checkpoint, once=True, name=name)
+    query = start(writer, checkpoint, once=True, name=name, state_partitions=state_partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
