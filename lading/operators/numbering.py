@@ -66,3 +66,32 @@ def number_rows(df: DataFrame, order_by: list, partition_by: list[str] | None =
     for g in groups:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_ld_s_{g}"))
     return placed.join(sl, cond, "inner").withColumn(name, number).drop(*sl.columns, _PID, _MID, _TIE)
+
+
+def running_max_before(df: DataFrame, value: str, order_by: list[str], partition_by: list[str],
+                       name: str = "max_before") -> DataFrame:
+    """Add ``name``: the largest ``value`` among earlier rows of the same group in
+    ``order_by`` order (null for a group's first row).
+
+    Rows are range-partitioned and checkpointed as in ``number_rows``.  Each slice's own
+    maximum goes into a small table whose running maximum over earlier slices is the
+    carry; within a slice a window over that slice alone finishes the job, so a group
+    spanning many slices is worked on by many tasks.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    keys = [F.col(g).asc_nulls_first() for g in partition_by] + [_sort_col(c) for c in order_by]
+    placed = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn(_PID, F.spark_partition_id()).checkpoint())
+    slices = placed.groupBy(_PID, *partition_by).agg(F.max(value).alias("_ld_slice_max"))
+    earlier = Window.partitionBy(*partition_by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    carry = slices.withColumn("_ld_carry", F.max("_ld_slice_max").over(earlier)).drop("_ld_slice_max")
+    carry = broadcast_if_small(carry.select(*[F.col(c).alias(f"_ld_s_{c}") for c in carry.columns]))
+    cond = F.col(_PID) == F.col(f"_ld_s_{_PID}")
+    for g in partition_by:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_ld_s_{g}"))
+    within = Window.partitionBy(_PID, *partition_by).orderBy(*[_sort_col(c) for c in order_by]) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    joined = placed.join(carry, cond, "left").withColumn("_ld_local", F.max(value).over(within))
+    best = F.greatest(F.col("_ld_local"), F.col("_ld_s__ld_carry"))
+    return joined.withColumn(name, best).drop(*carry.columns, "_ld_local", _PID)

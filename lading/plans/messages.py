@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lading.functions.codec import hex_to_long, utf8_text
 from lading.operators import messages as M
-from lading.operators.numbering import number_rows
+from lading.operators.numbering import number_rows, running_max_before
 from lading.session import job_dir
 from lading.sinks.tables import replace_table
 from lading.sinks.topics import publish_archive
@@ -293,3 +293,47 @@ def approx_value_size_quantiles(spark: SparkSession, root: str, accuracy: int =
 def _run_id() -> str:
     import uuid
     return uuid.uuid4().hex[:12]
+
+
+def late_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose producer time is earlier than that of some earlier offset of their
+    partition, with how late they are (whole milliseconds, rounded down): what an
+    event-time watermark must allow for."""
+    recs = _records(spark, root).select("topic", "partition", "offset", "timestamp")
+    marked = running_max_before(recs, "timestamp", ["offset"], ["topic", "partition"], name="latest_before")
+    late = marked.where(F.col("timestamp") < F.col("latest_before"))
+    lateness = F.floor((F.unix_micros("latest_before") - F.unix_micros("timestamp")) / 1000).cast("bigint")
+    return late.select("topic", "partition", "offset", "timestamp", "latest_before", lateness.alias("lateness_ms"))
+
+
+LATE_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages),
+m AS (SELECT topic, "partition", "offset", "timestamp",
+             max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before FROM r)
+SELECT topic, "partition", "offset", "timestamp", latest_before,
+       CAST(floor((epoch_us(latest_before) - epoch_us("timestamp")) / 1000) AS BIGINT) AS lateness_ms
+FROM m WHERE "timestamp" < latest_before
+"""
+
+
+def commit_rewinds(spark: SparkSession, root: str) -> DataFrame:
+    """Commits that moved a group's position back (a seek or a replay), with the
+    position they moved from, in commit order per group and partition."""
+    commits = read_table(spark, root, "group_offsets").dropDuplicates(["commit_id"])
+    key = ["group_id", "topic", "partition"]
+    seq = number_rows(commits.select(*key, "commit_id", "committed_at", "committed_offset"),
+                      ["committed_at", "commit_id"], key, name="seq")
+    prev = seq.select(*key, (F.col("seq") + 1).alias("seq"), F.col("committed_offset").alias("previous_offset"))
+    return (seq.join(prev, [*key, "seq"])
+            .where(F.col("committed_offset") < F.col("previous_offset"))
+            .select(*key, "commit_id", "committed_at", "previous_offset", "committed_offset"))
+
+
+COMMIT_REWINDS_SQL = """
+WITH c AS (SELECT DISTINCT ON (commit_id) * FROM group_offsets),
+l AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                            ORDER BY committed_at, commit_id) AS previous_offset FROM c)
+SELECT group_id, topic, "partition", commit_id, committed_at, previous_offset, committed_offset
+FROM l WHERE committed_offset < previous_offset
+"""

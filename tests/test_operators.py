@@ -95,3 +95,15 @@ def test_number_rows_spreads_a_hot_tie(spark):
     ordered = sorted(rows, key=lambda r: r.n)
     assert [r.k for r in ordered] == sorted(r.k for r in rows)
     assert len({r.pid for r in rows if r.k == 5}) > 1
+
+
+def test_running_max_before_brute_force(spark):
+    from lading.operators.numbering import running_max_before
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["hot", "hot", "hot", "a", None]), i, rnd.randint(0, 1000)) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, o int, v int").repartition(5)
+    got = {(r.g, r.o): r.m for r in running_max_before(df, "v", ["o"], ["g"], name="m").collect()}
+    best = {}
+    for g, o, v in sorted(rows, key=lambda r: r[1]):
+        assert got[(g, o)] == best.get(g)
+        best[g] = v if best.get(g) is None else max(best[g], v)
