@@ -241,3 +241,9 @@ def test_word_count_files_replaces_output(spark, root):
     first = sorted(r.line for r in words.word_count_files(spark, root).collect())
     again = sorted(r.line for r in words.word_count_files(spark, root).collect())
     assert first == again and len(first) == words.word_count_by_space(spark, root).count()
+
+
+def test_command_line_runner_writes_a_job_result(spark, root, scratch):
+    from lading.__main__ import main
+    main(["lading.plans.words:word_count_by_word", root, "--out", scratch + "/counts"])
+    assert spark.read.parquet(scratch + "/counts").count() == words.word_count_by_word(spark, root).count()
