@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession, functions as F
+
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _col(c) -> Column:
@@ -35,3 +39,18 @@ def string_field(obj, name: str) -> Column:
     path = f"$.{name}"
     field = F.try_variant_get(obj, path, "variant")
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(obj, path, "string"))
+
+
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession):
+    """Parse objects that repeat a key as valid JSON, the last value winning, like common
+    JSON mappers.  The choice is fixed into expressions built inside the block."""
+    before = spark.conf.get(_REPEATED_KEYS, None)
+    spark.conf.set(_REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_REPEATED_KEYS)
+        else:
+            spark.conf.set(_REPEATED_KEYS, before)

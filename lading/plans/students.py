@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lading.functions.json import is_blank, json_object, string_field
+from lading.functions.json import is_blank, json_object, repeated_keys_allowed, string_field
 from lading.operators.numbering import number_rows
 from lading.operators.relational import first_per_key
 from lading.operators.sizing import broadcast_if_small
@@ -34,18 +34,20 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``blank``: empty or white space.  ``malformed``: not exactly one JSON object.
     ``no_school``: schoolName absent, null or not a string.  ``no_name``: the same for
     name.  Otherwise ``ok``.  Unknown fields and the id fields are ignored; string values
-    are decoded exactly (escapes resolved, spaces and case kept).
+    are decoded exactly (escapes resolved, spaces and case kept).  An object that repeats
+    a key is valid, its last value counting.
     """
-    parsed = lines.withColumn("_obj", json_object("line"))
-    school = string_field(F.col("_obj"), "schoolName")
-    name = string_field(F.col("_obj"), "name")
-    status = (F.when(is_blank("line"), F.lit(BLANK))
-              .when(F.col("_obj").isNull(), F.lit(MALFORMED))
-              .when(school.isNull(), F.lit(NO_SCHOOL))
-              .when(name.isNull(), F.lit(NO_NAME))
-              .otherwise(F.lit(OK)))
-    return parsed.select(*lines.columns, status.alias("status"), name.alias("name"),
-                         school.alias("school_name"))
+    with repeated_keys_allowed(lines.sparkSession):
+        parsed = lines.withColumn("_obj", json_object("line"))
+        school = string_field(F.col("_obj"), "schoolName")
+        name = string_field(F.col("_obj"), "name")
+        status = (F.when(is_blank("line"), F.lit(BLANK))
+                  .when(F.col("_obj").isNull(), F.lit(MALFORMED))
+                  .when(school.isNull(), F.lit(NO_SCHOOL))
+                  .when(name.isNull(), F.lit(NO_NAME))
+                  .otherwise(F.lit(OK)))
+        return parsed.select(*lines.columns, status.alias("status"), name.alias("name"),
+                             school.alias("school_name"))
 
 
 def validate_enrolment_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -247,3 +247,15 @@ def test_command_line_runner_writes_a_job_result(spark, root, scratch):
     from lading.__main__ import main
     main(["lading.plans.words:word_count_by_word", root, "--out", scratch + "/counts"])
     assert spark.read.parquet(scratch + "/counts").count() == words.word_count_by_word(spark, root).count()
+
+
+def test_repeated_json_keys_keep_the_last_value(spark):
+    # Feed lines made up for the test.
+    lines = spark.createDataFrame(
+        [(1, '{"name":"first","name":"last","schoolName":"A"}'), (2, '{"name":"x","schoolName":"A","schoolName":5}')],
+        "line_id bigint, line string")
+    got = {r.line_id: (r.status, r.name, r.school_name) for r in students.classify_lines(lines).collect()}
+    assert got == {1: ("ok", "last", "A"), 2: ("no_school", "x", None)}
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") == "false"
+    kept = students.survivors(students.classify_lines(lines).where("line_id > 0")).collect()
+    assert [(r.name, r.school_name) for r in kept] == [("last", "A")]
