@@ -107,3 +107,11 @@ def test_running_max_before_brute_force(spark):
     for g, o, v in sorted(rows, key=lambda r: r[1]):
         assert got[(g, o)] == best.get(g)
         best[g] = v if best.get(g) is None else max(best[g], v)
+
+
+def test_bounded_writer_uses_at_most_n_writers(spark, scratch):
+    from lading.sinks.tables import write_bounded
+    df = spark.range(0, 5000).repartition(20)
+    report = write_bounded(df, scratch + "/t", 5).collect()
+    assert len(report) <= 5 and sum(r.rows for r in report) == 5000
+    assert max(r.rows for r in report) - min(r.rows for r in report) <= 1
