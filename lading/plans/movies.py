@@ -8,7 +8,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lading.functions.ids import value_id_or_null
-from lading.operators.sizing import broadcast_if_small
 from lading.session import job_dir
 from lading.sinks.tables import replace_table, write_bounded
 from lading.sources.tables import read_table
@@ -27,9 +26,11 @@ def pair_with_year_ids(movies: DataFrame, strategy: str = "join") -> DataFrame:
 
     ``group``: nest films per year, label the year, flatten again.  Each year becomes one
     row before flattening, so one very common year is one large value.
-    ``join`` (default): distinct years, labelled, joined back to the films; the year table
-    is broadcast when its row count is within bounds, so a very common year is never one
-    task's work, and shuffled (with adaptive skew splitting) when it is not.
+    ``join`` (default): distinct years, labelled, joined back to the films.  Adaptive
+    execution measures the year table after its shuffle and broadcasts it when it is
+    small, so a very common year is never one task's work; a large one is joined with a
+    shuffle whose skewed partitions are split.  Counting it beforehand would cost another
+    pass over the films.
     ``cross``: the films matched against the distinct years by a predicate; the planner
     turns the equality into a hash or sort-merge join, so no cartesian product runs.
     Films without a year get a null id.
@@ -40,7 +41,6 @@ def pair_with_year_ids(movies: DataFrame, strategy: str = "join") -> DataFrame:
                 .select("f.movie_id", "f.name", "year", "year_id"))
     years = (movies.where(F.col("year").isNotNull()).select(F.col("year").alias("y_year")).distinct()
              .withColumn("year_id", value_id_or_null("y_year")))
-    years = broadcast_if_small(years)
     if strategy == "join":
         joined = movies.join(years, movies["year"] == years["y_year"], "left")
     elif strategy == "cross":
