@@ -103,7 +103,8 @@ def load_students(checked: DataFrame, paths: dict[str, str], on_bad: str = "quar
         if n_bad:
             raise BadFeedError("the feed holds lines that are not valid student records; nothing was loaded")
     replace_table(bad.select("line_id", "source_file", "line_no", "line", "status"), paths["quarantine"])
-    kept = survivors(checked)
+    # One row per student, much smaller than the feed: saved once for both numberings.
+    kept = survivors(checked).checkpoint()
     schools = number_rows(kept.select("school_name").distinct(), ["school_name"], name="school_id")
     replace_table(schools.select("school_id", "school_name"), paths["schools"])
     students = number_rows(kept.select(F.col("name").alias("student_name"), "school_name"),
