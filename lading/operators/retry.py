@@ -105,3 +105,14 @@ def retry_delay_violations(attempts: DataFrame, policies: DataFrame) -> DataFram
             .join(delays, "topic")
             .select(*RECORD_ID, "attempt", gap.alias("gap_ms"), "delay_ms")
             .where(F.col("gap_ms") < F.col("delay_ms")))
+
+
+def resume_positions(outcomes: DataFrame) -> DataFrame:
+    """Per consumed topic partition, where a consumer that commits in offset order
+    resumes: the first record still pending, or one past the last record when every
+    record was processed or recovered (forwarded or skipped)."""
+    pending = F.when(F.col("outcome") == PENDING, F.col("offset"))
+    return (outcomes.groupBy("topic", "partition")
+            .agg(F.min(pending).alias("first_pending"), (F.max("offset") + 1).alias("end_offset"))
+            .select("topic", "partition", F.coalesce("first_pending", "end_offset").alias("position"),
+                    "end_offset"))

@@ -252,6 +252,20 @@ def handler_failure_audit(spark: SparkSession, root: str, handler=None) -> DataF
     return spark.read.parquet(path).select("topic", "partition", "offset", "attempt", "error")
 
 
+def handler_resume_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Where the handler's consumer resumes on each consumed partition after a restart:
+    its first pending record, else the partition's end."""
+    return R.resume_positions(_outcomes(spark, root))
+
+
+HANDLER_RESUME_POSITIONS_SQL = f"""
+SELECT topic, "partition",
+       coalesce(min("offset") FILTER (WHERE outcome = 'pending'), max("offset") + 1) AS position,
+       max("offset") + 1 AS end_offset
+FROM ({OUTCOMES_SQL}) GROUP BY topic, "partition"
+"""
+
+
 def retry_chain_destinations(spark: SparkSession, root: str, max_hops: int = 10) -> DataFrame:
     """Follow the naming rule hop by hop from each retrying topic until a record rests:
     at a dead-letter name, a topic without a retrying policy, or after ``max_hops``."""
