@@ -75,8 +75,9 @@ def running_max_before(df: DataFrame, value: str, order_by: list[str], partition
 
     Rows are range-partitioned and checkpointed as in ``number_rows``.  Each slice's own
     maximum goes into a small table whose running maximum over earlier slices is the
-    carry; within a slice a window over that slice alone finishes the job, so a group
-    spanning many slices is worked on by many tasks.
+    carry; within a slice a window over that slice alone finishes the job.  The window
+    costs one more exchange, keyed by (slice, group), which stays balanced because a hot
+    group spans many slices.
     """
     spark = df.sparkSession
     work_root(spark)
