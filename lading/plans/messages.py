@@ -254,7 +254,8 @@ def publish_and_read_back(spark: SparkSession, root: str, partitions: int = 4) -
     sent = _records(spark, root).select("topic", "key", "value", F.col("partition").alias("source_partition"),
                                         F.col("offset").alias("source_offset"))
     path = job_dir(spark, "publish_and_read_back", root) + f"/run-{_run_id()}"
-    publish_archive(sent.withColumn("topic", F.concat("topic", F.lit("-echo"))), path, partitions)
+    publish_archive(sent.withColumn("topic", F.concat("topic", F.lit("-echo"))), path, partitions,
+                    order_by=["source_partition", "source_offset"])
     received = read_archive(spark, path).select(
         F.regexp_replace("topic", "-echo$", "").alias("topic"), "key", "value")
     sent_n = sent.groupBy("topic", "key", "value").agg(F.count(F.lit(1)).alias("s"))

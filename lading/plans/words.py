@@ -131,9 +131,9 @@ def word_count_changelog(spark: SparkSession, root: str) -> DataFrame:
     out = changes.select("partition", "offset", "position", "word", "running_count")
     path = job_dir(spark, "word_count_changelog", root) + f"/run-{_run_id()}"
     publish_archive(out.select(F.lit(CHANGELOG_TOPIC).alias("topic"), text_bytes("word").alias("key"),
-                               long_bytes("running_count").alias("value"),
-                               F.col("partition").alias("source_partition"),
-                               (F.col("offset") * 1_000_000 + F.col("position")).alias("source_offset")), path)
+                               long_bytes("running_count").alias("value"), F.col("partition").alias("src_partition"),
+                               F.col("offset").alias("src_offset"), "position"),
+                    path, order_by=["src_partition", "src_offset", "position"])
     return out
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from lading.operators.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA, end_offsets, partition_by_key
+from lading.operators.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA, end_offsets
+from lading.operators.numbering import number_rows
 from lading.sinks.tables import read_if_exists
 
 
@@ -18,23 +19,24 @@ def publish_kafka(records: DataFrame, servers: str, options: dict | None = None)
     writer.save()
 
 
-def publish_archive(records: DataFrame, path: str, partitions: int = 8) -> None:
+def publish_archive(records: DataFrame, path: str, partitions: int = 8, order_by: list[str] | None = None) -> None:
     """Append (topic, key, value) rows to a topic archive partitioned by topic.
 
-    Like a producer with a key partitioner: equal keys of a topic go to one partition,
-    and each partition's offsets continue from its current end without gaps.  The rows of
-    a key keep the order of their ``source_partition`` and ``source_offset`` columns when
-    present, else their current order.
+    Like a producer with a key partitioner: equal keys of a topic go to one partition
+    (null keys are spread), and each partition's offsets continue from its current end
+    without gaps.  Rows of a key keep the order of the ``order_by`` columns (default:
+    their current order).
     """
     spark = records.sparkSession
     src = records
-    if "source_partition" not in src.columns:
-        src = src.withColumn("source_partition", F.lit(0))
-    if "source_offset" not in src.columns:
-        src = src.withColumn("source_offset", F.monotonically_increasing_id())
-    src = src.select("topic", "key", "value", F.col("source_partition").alias("partition"),
-                     F.col("source_offset").alias("offset"))
-    placed = partition_by_key(src, partitions)
+    if not order_by:
+        src = src.withColumn("_ld_seq", F.monotonically_increasing_id())
+        order_by = ["_ld_seq"]
+    spread = F.xxhash64(*[F.col(c) for c in order_by])
+    part = F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions))) \
+        .otherwise(F.pmod(spread, F.lit(partitions))).cast("int")
+    placed = number_rows(src.withColumn("partition", part), order_by, ["topic", "partition"],
+                         name="offset", start=0)
     existing = read_if_exists(spark, path, MESSAGE_SCHEMA)
     if existing is not None:
         ends = end_offsets(existing)
