@@ -16,17 +16,6 @@ from lading.sources.topics import read_archive
 
 TICK_TOPIC = "tick-feed"
 
-# Start offsets used when a replay is asked for without its own list:
-# (topic, partition) -> first offset to read again, inclusive.
-DEFAULT_REPLAY_STARTS = {
-    ("ORDER_EVENT", 1): 1000,
-    ("ORDER_EVENT", 4): 0,
-    ("NOTICE", 2): 1_000_000_000,
-    ("PALETTE", 3): -10,
-    ("text-lines", 0): 500,
-}
-
-
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return M.distinct_records(read_table(spark, root, "topic_messages"))
 
@@ -146,23 +135,31 @@ FROM n WHERE nxt > "offset" + 1
 
 
 def starts_frame(spark: SparkSession, starts: dict) -> DataFrame:
+    """A replay list {(topic, partition): first offset} as a small table."""
     rows = [(t, int(p), int(o)) for (t, p), o in starts.items()]
     return spark.createDataFrame(rows, "topic string, partition int, start bigint")
 
 
-def replay_from_offset(spark: SparkSession, root: str, starts: dict | None = None) -> DataFrame:
-    """Read listed partitions again from their start offsets, inclusive."""
-    st = starts_frame(spark, starts or DEFAULT_REPLAY_STARTS)
-    return M.replay_from(_records(spark, root), F.broadcast(st))
+def midpoint_starts(records: DataFrame) -> DataFrame:
+    """Every partition of the log, replayed from the middle of its offset range."""
+    return records.groupBy("topic", "partition").agg(
+        F.floor((F.min("offset") + F.max("offset")) / 2).cast("bigint").alias("start"))
 
 
-def _starts_values(starts: dict) -> str:
-    return ", ".join(f"('{t}', {p}, {o})" for (t, p), o in starts.items())
+def replay_from_offset(spark: SparkSession, root: str, starts: dict | None = None) -> DataFrame:
+    """Read partitions again from their start offsets, inclusive; partitions not listed
+    are not read.  Without a list, every partition is replayed from the middle of its
+    offset range."""
+    recs = _records(spark, root)
+    if starts is None:
+        return M.replay_from(recs, midpoint_starts(recs))
+    return M.replay_from(recs, F.broadcast(starts_frame(spark, starts)))
 
 
-REPLAY_FROM_OFFSET_SQL = f"""
+REPLAY_FROM_OFFSET_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages),
-s(topic, "partition", start) AS (VALUES {_starts_values(DEFAULT_REPLAY_STARTS)})
+s AS (SELECT topic, "partition", CAST(floor((min("offset") + max("offset")) / 2) AS BIGINT) AS start
+      FROM r GROUP BY ALL)
 SELECT r.topic, r."partition", r."offset", r.key, r.value, r."timestamp"
 FROM r JOIN s ON r.topic = s.topic AND r."partition" = s."partition" WHERE r."offset" >= s.start
 """

@@ -259,3 +259,12 @@ def test_repeated_json_keys_keep_the_last_value(spark):
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") == "false"
     kept = students.survivors(students.classify_lines(lines).where("line_id > 0")).collect()
     assert [(r.name, r.school_name) for r in kept] == [("last", "A")]
+
+
+def test_replay_from_listed_offsets(spark, root):
+    starts = {("ORDER_EVENT", 1): 10, ("NOTICE", 0): 10 ** 9, ("PALETTE", 2): -5}
+    got = {(r.topic, r.partition, r.offset) for r in messages.replay_from_offset(spark, root, starts).collect()}
+    want = set(_q(root, """SELECT DISTINCT topic, "partition", "offset" FROM topic_messages
+                           WHERE (topic = 'ORDER_EVENT' AND "partition" = 1 AND "offset" >= 10)
+                              OR (topic = 'PALETTE' AND "partition" = 2)"""))
+    assert got == want
