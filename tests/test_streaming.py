@@ -169,3 +169,17 @@ def test_subscriber_restarted_alone_resumes(spark, data_dir, scratch):
     assert later_a > first_a
     assert spark.read.parquet(f"{scratch}/b/out").count() == first_b
     assert run("b") == later_a
+
+
+def test_tail_directory_plain_files(spark, scratch):
+    # Text files made up for the test, dropped straight into the folder.
+    inbox = f"{scratch}/plain"
+    os.makedirs(inbox)
+    with open(f"{inbox}/a.txt", "w", encoding="utf-8") as fh:
+        fh.write("first line\n\nthird, é\n")
+    FS.tail_directory(spark, inbox, f"{scratch}/sink", f"{scratch}/ck", named_folders=False)
+    with open(f"{inbox}/b.txt", "w", encoding="utf-8") as fh:
+        fh.write("no terminator")
+    FS.tail_directory(spark, inbox, f"{scratch}/sink", f"{scratch}/ck", named_folders=False)
+    got = sorted(map(tuple, FS.forwarded_lines(spark, f"{scratch}/sink").collect()))
+    assert got == [("a.txt", 1, "first line"), ("a.txt", 2, ""), ("a.txt", 3, "third, é"), ("b.txt", 1, "no terminator")]
