@@ -127,6 +127,7 @@ def fan_out_subscribers(spark: SparkSession, root: str, files_per_batch: int | N
     run = run_dir(spark, "fan_out_subscribers", root)
     subs = subscriptions(read_table(spark, root, "group_offsets", ["group_id", "topic"]))
     plan: dict[str, list[str]] = {}
+    # The subscription list is metadata (groups times topics); each group gets a query.
     for row in subs.collect():
         plan.setdefault(row["group_id"], []).append(row["topic"])
     running = []
