@@ -27,6 +27,7 @@ def java_split(line):
 
 
 def test_tokens_by_space(spark):
+    # Lines made up for the test, with odd spacing.
     lines = ["Lorem  Ipsum. the", " lead", "trail  ", "", "   ", "tab\there", "é ü"]
     got = _one(spark, [(x,) for x in lines], "v string", tokens_by_space("v"))
     assert got == [[t for t in x.split(" ") if t] for x in lines]
@@ -58,6 +59,7 @@ def test_int_bytes_round_trip(spark):
 
 
 def test_utf8_text_replaces_invalid_bytes(spark):
+    # Byte strings made up for the test, some deliberately broken UTF-8.
     raw = [b"ok", b"a\xffb", b"\xe2\x82", "é".encode(), None]
     got = _one(spark, [(x,) for x in raw], "b binary", utf8_text("b"))
     assert got == [x.decode("utf-8", "replace") if x is not None else None for x in raw]
