@@ -35,6 +35,13 @@ def test_tokens_by_space(spark):
     assert kept == [java_split(x) for x in lines]
 
 
+def test_tokens_by_word_keep_empty_like_java(spark):
+    # Lines made up for the test.
+    lines = ["", "...", ".a.b..", "Ven, ven.", "x"]
+    got = _one(spark, [(x,) for x in lines], "v string", tokens_by_word("v", keep_empty=True))
+    assert got == [[""], [], ["", "a", "b"], ["ven", "ven"], ["x"]]
+
+
 def test_tokens_by_word(spark):
     lines = ["Ven, ven. VEN!", "Élan_vital 42x", "  ", "ça-va?", "naïve café"]
     got = _one(spark, [(x,) for x in lines], "v string", tokens_by_word("v"))
