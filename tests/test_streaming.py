@@ -183,3 +183,22 @@ def test_tail_directory_plain_files(spark, scratch):
     FS.tail_directory(spark, inbox, f"{scratch}/sink", f"{scratch}/ck", named_folders=False)
     got = sorted(map(tuple, FS.forwarded_lines(spark, f"{scratch}/sink").collect()))
     assert got == [("a.txt", 1, "first line"), ("a.txt", 2, ""), ("a.txt", 3, "third, é"), ("b.txt", 1, "no terminator")]
+
+
+def test_message_feed_payloads(spark, scratch):
+    import time
+
+    from lading.sources.generated import message_feed
+    feed = message_feed(spark, "tick-feed", rows_per_second=20, payload="hex")
+    query = (feed.writeStream.format("memory").queryName("feed_check")
+             .option("checkpointLocation", f"{scratch}/ck").trigger(processingTime="500 milliseconds").start())
+    try:
+        deadline = time.time() + 30
+        while time.time() < deadline and spark.table("feed_check").count() < 5:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    rows = spark.table("feed_check").collect()
+    assert len(rows) >= 5 and all(r.topic == "tick-feed" and r.key is None for r in rows)
+    values = sorted(int(bytes(r.value).decode(), 16) for r in rows)
+    assert values == list(range(len(values)))
