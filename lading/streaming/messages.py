@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lading.functions.codec import bytes_long, long_bytes, text_bytes, utf8_text
 from lading.functions.text import tokens_by_word
 from lading.operators.messages import MESSAGE_SCHEMA, RECORD_ID, subscriptions
+from lading.operators.sizing import broadcast_if_small
 from lading.sources.tables import read_table, table_path
 from lading.streaming.common import batch_sink, drain, latest_values, run_dir, start, stream_files
 
@@ -114,6 +115,23 @@ def read_committed(spark: SparkSession, root: str) -> DataFrame:
     return publish_atomic(spark, root)
 
 
+def log_ends(spark: SparkSession, archive: str) -> DataFrame:
+    """The end (last offset + 1) of every partition of an archive, as of now: the
+    snapshot a subscriber that starts from the latest offsets remembers."""
+    recs = spark.read.schema(MESSAGE_SCHEMA).parquet(archive)
+    return recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+
+
+def from_latest(stream: DataFrame, ends: DataFrame) -> DataFrame:
+    """Only records written after the snapshot ``ends`` was taken (partitions unknown to
+    the snapshot are new and read from their start).  With Kafka, ``read_kafka(...,
+    starting="latest")`` does the same at the broker."""
+    snap = broadcast_if_small(ends)
+    return (stream.join(snap, ["topic", "partition"], "left")
+            .where(F.col("end_offset").isNull() | (F.col("offset") >= F.col("end_offset")))
+            .drop("end_offset"))
+
+
 def subscriber_query(messages: DataFrame, topics: list[str], sink: str):
     """One subscribing group: every record of its topics, from the earliest offset."""
     mine = once_per_record(messages.where(F.col("topic").isin(topics)))

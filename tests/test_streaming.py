@@ -202,3 +202,20 @@ def test_message_feed_payloads(spark, scratch):
     assert len(rows) >= 5 and all(r.topic == "tick-feed" and r.key is None for r in rows)
     values = sorted(int(bytes(r.value).decode(), 16) for r in rows)
     assert values == list(range(len(values)))
+
+
+def test_new_subscriber_reads_only_later_records(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    msgs = spark.read.parquet(table_path(root, "topic_messages")).dropDuplicates(["topic", "partition", "offset"])
+    inbox = f"{scratch}/log"
+    msgs.where(F.col("offset") < 150).coalesce(1).write.parquet(inbox)
+    ends = MS.log_ends(spark, inbox).checkpoint()
+    msgs.where(F.col("offset") >= 150).coalesce(1).write.mode("append").parquet(inbox)
+    stream = MS.from_latest(stream_files(spark, inbox, MESSAGE_SCHEMA), ends)
+    drain(stream.select("topic", "partition", "offset").writeStream.format("parquet")
+          .option("path", f"{scratch}/out"), f"{scratch}/ck")
+    got = {tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    early = msgs.where(F.col("offset") < 150).groupBy("topic", "partition").agg(F.max("offset").alias("m"))
+    want = {(r.topic, r.partition, r.offset) for r in msgs.join(early, ["topic", "partition"], "left")
+            .where(F.col("m").isNull() | (F.col("offset") > F.col("m"))).collect()}
+    assert got == want and len(got) > 0
