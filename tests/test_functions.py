@@ -133,3 +133,11 @@ def test_generated_keys_and_json_lines(spark, scratch):
         .coalesce(1).write.text(scratch + "/j")
     got = read_json_lines(spark, scratch + "/j", "name string, n int").collect()
     assert sorted(map(tuple, got), key=repr) == sorted([("a", 1), ("b", None)], key=repr)
+
+
+def test_replay_offsets_json_for_kafka():
+    import json
+
+    from lading.sources.topics import replay_offsets_json
+    text = replay_offsets_json({("ORDER_EVENT", 0): 5, ("ORDER_EVENT", 3): 0, ("NOTICE", 1): 42})
+    assert json.loads(text) == {"ORDER_EVENT": {"0": 5, "3": 0}, "NOTICE": {"1": 42}}
