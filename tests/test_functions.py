@@ -141,3 +141,26 @@ def test_replay_offsets_json_for_kafka():
     from lading.sources.topics import replay_offsets_json
     text = replay_offsets_json({("ORDER_EVENT", 0): 5, ("ORDER_EVENT", 3): 0, ("NOTICE", 1): 42})
     assert json.loads(text) == {"ORDER_EVENT": {"0": 5, "3": 0}, "NOTICE": {"1": 42}}
+
+
+def test_time_and_random_helpers(spark):
+    import datetime
+    import uuid
+
+    from lading.functions.codec import bounded_random, iso_timestamp, random_id
+    ts = datetime.datetime(2026, 3, 5, 7, 8, 9, 123456)
+    df = spark.createDataFrame([(ts,)] * 50, "t timestamp")
+    rows = df.select(iso_timestamp("t").alias("iso"), random_id().alias("u"), bounded_random(7, 3).alias("r")).collect()
+    assert {r.iso for r in rows} == {"2026-03-05T07:08:09.123"}
+    assert len({r.u for r in rows}) == 50 and all(uuid.UUID(r.u) for r in rows)
+    assert all(0 <= r.r < 7 for r in rows)
+
+
+def test_text_sources(spark, scratch):
+    from lading.sources.files import read_text, stream_text
+    from lading.streaming.common import drain
+    spark.createDataFrame([("one two",), ("",)], "value string").coalesce(1).write.text(scratch + "/t")
+    assert sorted(r.value for r in read_text(spark, scratch + "/t").collect()) == ["", "one two"]
+    drain(stream_text(spark, scratch + "/t").writeStream.format("parquet").option("path", scratch + "/o"),
+          scratch + "/ck")
+    assert sorted(r.value for r in spark.read.parquet(scratch + "/o").collect()) == ["", "one two"]
