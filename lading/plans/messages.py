@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lading.functions.codec import hex_to_long, utf8_text
 from lading.operators import messages as M
 from lading.operators.numbering import number_rows, running_max_before
-from lading.session import job_dir
+from lading.session import job_dir, run_dir
 from lading.sinks.tables import replace_table
 from lading.sinks.topics import publish_archive
 from lading.sources.tables import read_table
@@ -250,7 +250,7 @@ def publish_and_read_back(spark: SparkSession, root: str, partitions: int = 4) -
     earliest offset and check every value arrived under its key."""
     sent = _records(spark, root).select("topic", "key", "value", F.col("partition").alias("source_partition"),
                                         F.col("offset").alias("source_offset"))
-    path = job_dir(spark, "publish_and_read_back", root) + f"/run-{_run_id()}"
+    path = run_dir(spark, "publish_and_read_back", root)
     publish_archive(sent.withColumn("topic", F.concat("topic", F.lit("-echo"))), path, partitions,
                     order_by=["source_partition", "source_offset"])
     received = read_archive(spark, path).select(
@@ -288,11 +288,6 @@ def approx_value_size_quantiles(spark: SparkSession, root: str, accuracy: int =
                     F.col("q")[2].cast("int").alias("p99")))
 
 
-def _run_id() -> str:
-    import uuid
-    return uuid.uuid4().hex[:12]
-
-
 def late_records(spark: SparkSession, root: str) -> DataFrame:
     """Records whose producer time is earlier than that of some earlier offset of their
     partition, with how late they are (whole milliseconds, rounded down): what an

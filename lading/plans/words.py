@@ -8,7 +8,7 @@ from lading.functions.codec import long_bytes, text_bytes, utf8_text
 from lading.functions.text import tokens_by_space, tokens_by_word
 from lading.operators.messages import distinct_records
 from lading.operators.numbering import number_rows
-from lading.session import job_dir
+from lading.session import job_dir, run_dir
 from lading.sinks.files import format_pair, write_text_lines
 from lading.sinks.topics import publish_archive
 from lading.sources.tables import read_table
@@ -89,7 +89,7 @@ def word_count_records(counts: DataFrame, topic: str = COUNTS_TOPIC) -> DataFram
 def encode_word_counts(spark: SparkSession, root: str, topic: str = COUNTS_TOPIC) -> DataFrame:
     """Publish the word counts to ``topic`` keyed by word and return the published records."""
     records = word_count_records(word_count_by_word(spark, root), topic)
-    path = job_dir(spark, "encode_word_counts", root) + f"/run-{_run_id()}"
+    path = run_dir(spark, "encode_word_counts", root)
     publish_archive(records, path)
     return read_archive(spark, path).select("topic", "key", "value")
 
@@ -129,14 +129,9 @@ def word_count_changelog(spark: SparkSession, root: str) -> DataFrame:
     occ = occ.withColumn("position", F.col("position").cast("int"))
     changes = number_rows(occ, ["partition", "offset", "position"], ["word"], name="running_count")
     out = changes.select("partition", "offset", "position", "word", "running_count")
-    path = job_dir(spark, "word_count_changelog", root) + f"/run-{_run_id()}"
+    path = run_dir(spark, "word_count_changelog", root)
     publish_archive(out.select(F.lit(CHANGELOG_TOPIC).alias("topic"), text_bytes("word").alias("key"),
                                long_bytes("running_count").alias("value"), F.col("partition").alias("src_partition"),
                                F.col("offset").alias("src_offset"), "position"),
                     path, order_by=["src_partition", "src_offset", "position"])
     return out
-
-
-def _run_id() -> str:
-    import uuid
-    return uuid.uuid4().hex[:12]

@@ -70,6 +70,12 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     return path
 
 
+def run_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """A fresh folder for one run of ``job`` (outputs that must not mix with other runs)."""
+    import uuid
+    return job_dir(spark, job, source) + f"/run-{uuid.uuid4().hex[:12]}"
+
+
 _SHIPPED: set[str] = set()
 
 

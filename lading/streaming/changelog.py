@@ -14,7 +14,8 @@ from lading.functions.text import tokens_by_word
 from lading.operators.messages import MESSAGE_SCHEMA
 from lading.session import ship_package
 from lading.sources.tables import table_path
-from lading.streaming.common import drain, run_dir, stream_files
+from lading.session import run_dir
+from lading.streaming.common import drain, stream_files
 
 TEXT_TOPIC = "text-lines"
 CHANGE_SCHEMA = "partition int, offset bigint, position int, word string, running_count bigint"

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lading.session import job_dir
 
 DEFAULT_POLL = "2 seconds"
 
@@ -91,8 +89,3 @@ def latest_values(updates: DataFrame, keys: list[str], values: list[str]) -> Dat
     """The last update of each key in a batch-partitioned changelog."""
     last = F.max(F.struct("batch_id", *values)).alias("_last")
     return updates.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])
-
-
-def run_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A fresh folder for one run of ``job`` (its checkpoint and sinks)."""
-    return job_dir(spark, job, source) + f"/run-{uuid.uuid4().hex[:12]}"

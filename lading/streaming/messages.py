@@ -9,7 +9,8 @@ from lading.functions.text import tokens_by_word
 from lading.operators.messages import MESSAGE_SCHEMA, RECORD_ID, subscriptions
 from lading.operators.sizing import broadcast_if_small
 from lading.sources.tables import read_table, table_path
-from lading.streaming.common import batch_sink, drain, latest_values, run_dir, start, stream_files
+from lading.session import run_dir
+from lading.streaming.common import batch_sink, drain, latest_values, start, stream_files
 
 TEXT_TOPIC = "text-lines"
 STREAM_COUNTS_TOPIC = "word-counts"

@@ -14,7 +14,8 @@ from lading.operators.sizing import broadcast_if_small
 from lading.plans.retries import DEAD_LETTER_ROUTING_SQL, RETRY_ROUTING_SQL
 from lading.session import ship_package
 from lading.sources.tables import read_table, table_path
-from lading.streaming.common import drain, run_dir, stream_files
+from lading.session import run_dir
+from lading.streaming.common import drain, stream_files
 
 ATTEMPT_SCHEMA = ("attempt_id bigint, topic string, partition int, offset bigint, attempt int, "
                   "attempted_at timestamp, ok boolean, error string")
