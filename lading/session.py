@@ -41,21 +41,24 @@ def build_session(master: str | None = None, app: str = "lading",
     return spark
 
 
+WORK_DIR_KEY = "lading.workDir"
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset (a laptop or a
-    test) does the library make a private temporary folder and register it.
+    test) is another folder used: ``lading.workDir`` if the session names one, else a
+    private temporary folder made once per session.  Reliable checkpoints go under it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK_DIR_KEY, None)
     if not root:
         root = tempfile.mkdtemp(prefix="lading-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(WORK_DIR_KEY, root)
+    root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
+    return root
 
 
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:

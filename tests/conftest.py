@@ -16,7 +16,7 @@ def spark():
                             extra={"spark.sql.warehouse.dir": scratch + "/warehouse"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
+        session.conf.set("lading.workDir", scratch + "/work")
     yield session
     session.stop()
 
