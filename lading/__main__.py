@@ -5,6 +5,7 @@
 
 Parameters are passed as ``name=value`` (integers, ``true``/``false`` and text).  With
 ``--out`` the result is written as Parquet; otherwise the first rows are printed.
+``--explain`` prints the formatted physical plan of the result first.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--master", help="Spark master, for example local[8]; default: from spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan first")
     args = parser.parse_args(argv)
 
     from lading.session import build_session
@@ -39,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     params = dict((k, _value(v)) for k, _, v in (p.partition("=") for p in args.param))
     spark = build_session(args.master)
     result = job(spark, args.root, **params)
+    if args.explain:
+        result.explain("formatted")
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
