@@ -54,7 +54,7 @@ def write_bounded(df: DataFrame, path: str, writers: int) -> DataFrame:
     df.repartition(writers).write.mode("overwrite").parquet(path)
     spark = df.sparkSession
     return (spark.read.parquet(path)
-            .groupBy(F.input_file_name().alias("writer"))
+            .groupBy(F.col("_metadata.file_path").alias("writer"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
