@@ -14,7 +14,7 @@ from lading.functions.json import is_blank, json_object, repeated_keys_allowed,
 from lading.operators.numbering import number_rows
 from lading.operators.relational import first_per_key
 from lading.operators.sizing import broadcast_if_small
-from lading.session import job_dir
+from lading.session import job_dir, work_root
 from lading.sinks.tables import replace_table, truncate_table
 from lading.sources.tables import read_table
 
@@ -104,6 +104,7 @@ def load_students(checked: DataFrame, paths: dict[str, str], on_bad: str = "quar
             raise BadFeedError("the feed holds lines that are not valid student records; nothing was loaded")
     replace_table(bad.select("line_id", "source_file", "line_no", "line", "status"), paths["quarantine"])
     # One row per student, much smaller than the feed: saved once for both numberings.
+    work_root(checked.sparkSession)
     kept = survivors(checked).checkpoint()
     schools = number_rows(kept.select("school_name").distinct(), ["school_name"], name="school_id")
     replace_table(schools.select("school_id", "school_name"), paths["schools"])
