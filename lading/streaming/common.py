@@ -85,6 +85,21 @@ def batch_sink(path: str, partition_by: list[str] | None = None):
     return write
 
 
+def kafka_sink(servers: str, options: dict | None = None):
+    """A ``foreachBatch`` function publishing each micro-batch's (topic, key, value) rows
+    to Kafka.  Kafka writes are at-least-once: a replayed batch may publish again."""
+    from lading.sinks.topics import publish_kafka
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        publish_kafka(df, servers, options)
+    return write
+
+
+def as_batch_sink(sink):
+    """A table path becomes ``batch_sink(path)``; a function is used as it is."""
+    return sink if callable(sink) else batch_sink(sink)
+
+
 def latest_values(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The last update of each key in a batch-partitioned changelog."""
     last = F.max(F.struct("batch_id", *values)).alias("_last")

@@ -10,7 +10,7 @@ from lading.operators.messages import MESSAGE_SCHEMA, RECORD_ID, subscriptions
 from lading.operators.sizing import broadcast_if_small
 from lading.sources.tables import read_table, table_path
 from lading.session import run_dir
-from lading.streaming.common import batch_sink, drain, latest_values, start, stream_files
+from lading.streaming.common import as_batch_sink, batch_sink, drain, latest_values, start, stream_files
 
 TEXT_TOPIC = "text-lines"
 STREAM_COUNTS_TOPIC = "word-counts"
@@ -29,12 +29,12 @@ def once_per_record(stream: DataFrame, within: str | None = None) -> DataFrame:
     return stream.dropDuplicates(RECORD_ID)
 
 
-def running_counts_query(messages: DataFrame, sink: str):
-    """Unbounded count of records per (topic, key); each micro-batch appends the
-    updated counts to the changelog table at ``sink``."""
+def running_counts_query(messages: DataFrame, sink):
+    """Unbounded count of records per (topic, key); each micro-batch hands the updated
+    counts to ``sink``: a changelog table path, or a ``foreachBatch`` function."""
     counts = (once_per_record(messages).where(F.col("key").isNotNull())
               .groupBy("topic", "key").count())
-    return counts.writeStream.outputMode("update").foreachBatch(batch_sink(sink))
+    return counts.writeStream.outputMode("update").foreachBatch(as_batch_sink(sink))
 
 
 def running_key_counts(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -54,14 +54,15 @@ GROUP BY topic, key
 """
 
 
-def word_count_query(messages: DataFrame, sink: str, topic: str = STREAM_COUNTS_TOPIC):
+def word_count_query(messages: DataFrame, sink, topic: str = STREAM_COUNTS_TOPIC):
     """Running word counts of a stream of text records, each update published as a
-    record keyed by the word with the count as 8 big-endian bytes."""
+    record keyed by the word with the count as 8 big-endian bytes, to ``sink``: a topic
+    archive path, or a ``foreachBatch`` function such as ``kafka_sink(servers)``."""
     words = (once_per_record(messages).select(F.explode(tokens_by_word(utf8_text("value"))).alias("word")))
     counts = words.groupBy("word").count()
     records = counts.select(F.lit(topic).alias("topic"), text_bytes("word").alias("key"),
                             long_bytes("count").alias("value"))
-    return records.writeStream.outputMode("update").foreachBatch(batch_sink(sink))
+    return records.writeStream.outputMode("update").foreachBatch(as_batch_sink(sink))
 
 
 def streaming_word_count(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:

@@ -219,3 +219,18 @@ def test_new_subscriber_reads_only_later_records(spark, data_dir, scratch):
     want = {(r.topic, r.partition, r.offset) for r in msgs.join(early, ["topic", "partition"], "left")
             .where(F.col("m").isNull() | (F.col("offset") > F.col("m"))).collect()}
     assert got == want and len(got) > 0
+
+
+def test_word_counts_to_a_batch_function(spark, data_dir, scratch):
+    from lading.functions.codec import bytes_long, utf8_text
+    root = os.path.join(data_dir, "sf0.001")
+    seen = {}
+
+    def publish(df, batch_id):
+        for r in df.select(utf8_text("key").alias("w"), bytes_long("value").alias("n")).collect():
+            seen[r.w] = r.n
+
+    stream = stream_files(spark, table_path(root, "topic_messages"), MESSAGE_SCHEMA).where(F.col("topic") == "text-lines")
+    drain(MS.word_count_query(stream, publish), f"{scratch}/ck")
+    from lading.streaming.messages import streaming_word_count
+    assert seen == {r.word: r["count"] for r in streaming_word_count(spark, root).collect()}
