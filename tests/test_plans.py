@@ -49,3 +49,18 @@ def test_scans_read_only_needed_columns(spark, root):
 def test_policy_table_is_broadcast_not_the_log(spark, root):
     plan = _plan(retries.apply_topic_policy(spark, root))
     assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
+
+
+def test_attempt_log_is_shuffled_once(spark, root):
+    from lading.operators.retry import attempt_summary
+    from lading.sources.tables import read_table
+    plan = _plan(attempt_summary(read_table(spark, root, "handler_attempts")))
+    assert plan.count("Exchange") == 1, plan
+
+
+def test_archive_layout_collapses_copies_before_the_range_exchange(spark, root):
+    from lading.operators.messages import archive_layout
+    from lading.sources.tables import read_table
+    plan = _plan(archive_layout(read_table(spark, root, "topic_messages")))
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Exchange rangepartitioning") == 1, plan
+    assert "partial_first" in plan
