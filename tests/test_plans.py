@@ -64,3 +64,15 @@ def test_archive_layout_collapses_copies_before_the_range_exchange(spark, root):
     plan = _plan(archive_layout(read_table(spark, root, "topic_messages")))
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Exchange rangepartitioning") == 1, plan
     assert "partial_first" in plan
+
+
+def test_sale_lines_get_group_ids_without_a_shuffle(spark, root):
+    from lading.sources.tables import read_table
+    plan = _plan(sales.attach_group_ids(read_table(spark, root, "till_sales")))
+    assert "Exchange" not in plan, plan
+
+
+def test_numbered_rows_are_joined_to_a_broadcast_slice_list(spark):
+    from lading.operators.numbering import number_rows
+    plan = _plan(number_rows(spark.range(0, 500), ["id"], name="n"))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "Window" not in plan, plan
