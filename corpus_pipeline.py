@@ -16,14 +16,14 @@ from lading.llm.decontamination import drop_leaks
 from lading.llm.jaccard_join import jaccard_components
 from lading.llm.jobs import BYTE_BPE
 from lading.llm.packing import pack_texts
-from lading.llm.quality import apply_quality_rules
+from lading.llm.quality import apply_host_rules, measure
 from lading.llm.repeats import remove_repeats
 from lading.sources.tables import read_table
 
 
 def passing_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules, as do their sources."""
-    return apply_quality_rules(docs).where("kept").select(*docs.columns)
+    return apply_host_rules(saved(measure(docs), "quality")).where("kept").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lading.llm import archives, decontamination, html_text, jaccard_join, licenses, packing, quality, repeats, sharding, token_counts
+from lading.llm.common import saved
 from lading.session import run_dir
 from lading.sources.tables import read_table
 
@@ -42,8 +43,8 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document, and whether it and its source pass."""
-    judged = quality.apply_quality_rules(read_table(spark, root, "documents", ["doc_id", "source", "text"]))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    measured = quality.measure(read_table(spark, root, "documents", ["doc_id", "source", "text"])).drop("text")
+    return quality.apply_host_rules(saved(measured, "quality")).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -94,13 +94,12 @@ def host_rates(measured: DataFrame, host_col: str) -> DataFrame:
                 share).alias("rate")))
 
 
-def apply_quality_rules(docs: DataFrame, host_col: str = "source", text_col: str = "text",
-                        host_limit: float = HOST_LIMIT) -> DataFrame:
-    """`measure` with ``kept``: the text passes on its own and its host's shrunk rate is below the limit.
+def apply_host_rules(measured: DataFrame, host_col: str = "source", host_limit: float = HOST_LIMIT) -> DataFrame:
+    """``measured`` texts with ``kept``: the text passes on its own and its host's shrunk rate is below the limit.
 
-    Texts without a host form one host.  Columns of ``docs`` with the added names are replaced.
+    Texts without a host form one host.  The input is read twice, so save it first if
+    measuring it again would cost more.
     """
-    measured = measure(docs, text_col)
     rejected = host_rates(measured, host_col).where(F.col("rate") >= host_limit).select(
         F.col("host").alias("_host"), F.lit(True).alias("_rejected"))
     return (measured.join(rejected, F.col(host_col).eqNullSafe(F.col("_host")), "left")
