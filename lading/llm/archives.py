@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lading.llm.common import map_batches
+from lading.llm.common import map_batches, saved
 
 # Records per archive file: a reader holds one file at a time.
 FILE_RECORDS = 3000
@@ -143,10 +143,10 @@ def read_captures(spark: SparkSession, folder: str, *, payloads: bool = True) ->
     def one(condition, *fields):
         return F.max_by(F.struct(*fields), F.when(condition, 1))
 
-    captures = records.groupBy("capture").agg(
+    captures = saved(records.groupBy("capture").agg(
         one(F.col("kind") == "request", "record_id", "url", "date").alias("request"),
         one(answer, "kind", "record_id", "refers_to", "payload_bytes", "payload_digest", "payload").alias("response"),
-        one(F.col("kind") == "metadata", "record_id", "page_id").alias("metadata"))
+        one(F.col("kind") == "metadata", "record_id", "page_id").alias("metadata")), "captures")
     stored = captures.where("response.kind = 'response'").groupBy(F.col("response.record_id").alias("refers_to")).agg(
         F.min("metadata.page_id").alias("refers_to_page"), F.max("response.payload_bytes").alias("stored_bytes"))
     answer = F.col("response")
