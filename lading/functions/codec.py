@@ -53,7 +53,7 @@ def hex_to_long(s) -> Column:
     s = _col(s)
     digits = F.regexp_replace(s, "^0+", "")
     value = F.conv(F.when(digits == "", F.lit("0")).otherwise(digits), 16, 10).try_cast("bigint")
-    return F.when(s.rlike("^[0-9A-Fa-f]+$") & (F.length(digits) <= 16), value)
+    return F.when(s.rlike(r"\A[0-9A-Fa-f]+\z") & (F.length(digits) <= 16), value)
 
 
 def iso_timestamp(ts) -> Column:

@@ -14,8 +14,8 @@ def _col(c) -> Column:
 
 
 def is_blank(line) -> Column:
-    """Empty or white space only."""
-    return _col(line).rlike(r"^\s*$")
+    """Empty or white space only, Unicode's included."""
+    return _col(line).rlike(r"(?U)\A\s*\z")
 
 
 def json_object(line) -> Column:
@@ -23,13 +23,14 @@ def json_object(line) -> Column:
 
     Single quotes, truncation, a top-level array or scalar, and any text after the object
     make it null.  The parser stops after the first value, so the line is parsed a second
-    time inside brackets, which forces it to read to the end.
+    time as the first of two array elements.  The other is the line's own digest: a line
+    that closes the array by itself can't put it in its place.
     """
     line = _col(line)
     value = F.try_parse_json(line)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    single = (F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
-              & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
+    digest = F.md5(line.cast("binary"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), digest, F.lit('"]')))
+    single = F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == digest, F.lit(False))
     ok = F.schema_of_variant(value).startswith("OBJECT") & single & line.rlike(r"\}\s*$")
     return F.when(ok, value)
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from lading.operators.numbering import number_rows
 from lading.operators.relational import nest
-from lading.operators.sizing import broadcast_if_small
 
 MESSAGE_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -81,12 +80,13 @@ def records_to_redeliver(records: DataFrame, subs: DataFrame, positions: DataFra
     """Per group, every record at or past its committed position; all records of a
     subscribed partition the group never committed (start from earliest).
 
-    Subscriptions and positions are joined on the topic, a hot key, so both are broadcast
-    once their row counts are checked; a busy topic is then never one task's work.
+    Subscriptions are first spread over the partitions of their topics, so that the log
+    is joined on topic and partition and a busy topic is never one task's work.
     """
-    pos = broadcast_if_small(positions.select("group_id", "topic", "partition", "position"))
-    return (records.join(broadcast_if_small(subs), "topic")
-            .join(pos, ["group_id", "topic", "partition"], "left")
+    pos = positions.select("group_id", "topic", "partition", "position")
+    wanted = (records.select("topic", "partition").distinct().join(subs, "topic")
+              .join(pos, ["group_id", "topic", "partition"], "left"))
+    return (records.join(wanted, ["topic", "partition"])
             .where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
             .select("group_id", "topic", "partition", "offset", "key", "value"))
 

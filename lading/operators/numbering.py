@@ -28,15 +28,22 @@ def number_rows(df: DataFrame, order_by: list, partition_by: list[str] | None =
     """Add ``name``: ``start``, ``start + 1``, ... in ``order_by`` order within each group.
 
     ``order_by`` holds column names or sort expressions (``F.col("x").desc_nulls_last()``).
-    Rows that tie on ``order_by`` get distinct numbers in an unspecified order: a random
-    tiebreaker joins the range keys, so many equal rows still spread over partitions.
+    Rows that tie on ``order_by`` get distinct numbers in an unspecified order: a hash of
+    the row joins the range keys, so rows that tie still spread over partitions, and a
+    retried task sends each row where it went before.
     Group columns are compared null-safely, so a null group is a group.
     """
     spark = df.sparkSession
     work_root(spark)
     groups = list(partition_by or [])
     keys = [F.col(g).asc_nulls_first() for g in groups] + [_sort_col(c) for c in order_by] + [F.col(_TIE)]
-    tied = df.withColumn(_TIE, F.rand(17))
+    if set(df.columns) <= {*groups, *(c for c in order_by if isinstance(c, str))}:
+        # Rows that tie are equal here, so their copies are counted and told apart by number.
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_TIE))
+        told = copies.withColumn(_TIE, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(_TIE))))
+        tied = told.withColumn(_TIE, F.xxhash64(*told.columns))
+    else:
+        tied = df.withColumn(_TIE, F.xxhash64(*df.columns))
     ranged = tied.repartitionByRange(num_partitions, *keys) if num_partitions else tied.repartitionByRange(*keys)
     placed = (ranged.sortWithinPartitions(*keys)
               .withColumn(_PID, F.spark_partition_id())

@@ -225,12 +225,18 @@ WHERE p.position IS NULL OR r."offset" >= p.position
 """
 
 
-def start_from_latest(spark: SparkSession, root: str, started_at: str = "2026-03-16 00:00:00") -> DataFrame:
+def start_from_latest(spark: SparkSession, root: str, started_at: str | None = None) -> DataFrame:
     """What a new subscriber that starts at ``started_at`` from the latest offsets gets:
-    only records written after that moment.  The log end at that moment is the snapshot
-    of offsets produced by then."""
+    only records written after that moment, by default the middle of the log's own time
+    range.  The log end at that moment is the snapshot of offsets produced by then."""
     recs = _records(spark, root)
-    snapshot = (recs.where(F.col("timestamp") <= F.to_timestamp(F.lit(started_at)))
+    if started_at is None:
+        times = read_table(spark, root, "topic_messages", ["timestamp"]).select(F.unix_micros("timestamp").alias("t"))
+        middle = times.agg(F.expr("min(t) + (max(t) - min(t)) div 2")).first()[0]
+        start = F.timestamp_micros(F.lit(middle))
+    else:
+        start = F.to_timestamp(F.lit(started_at))
+    snapshot = (recs.where(F.col("timestamp") <= start)
                 .groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset")))
     return M.read_after_snapshot(recs, snapshot).select(*M.MESSAGE_COLUMNS)
 
@@ -238,7 +244,8 @@ def start_from_latest(spark: SparkSession, root: str, started_at: str = "2026-03
 START_FROM_LATEST_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages),
 s AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM r
-      WHERE "timestamp" <= TIMESTAMPTZ '2026-03-16 00:00:00+00' GROUP BY ALL)
+      WHERE epoch_us("timestamp") <= (SELECT min(t) + (max(t) - min(t)) // 2
+                                      FROM (SELECT epoch_us("timestamp") AS t FROM topic_messages)) GROUP BY ALL)
 SELECT r.key, r.value, r.topic, r."partition", r."offset", r."timestamp"
 FROM r LEFT JOIN s ON r.topic = s.topic AND r."partition" = s."partition"
 WHERE s.end_offset IS NULL OR r."offset" >= s.end_offset

@@ -28,7 +28,7 @@ def sales_by_store_product(spark: SparkSession, root: str) -> DataFrame:
     group id; return the lines as written."""
     lines = attach_group_ids(read_table(spark, root, "till_sales"))
     out = job_dir(spark, "sales_by_store_product", root)
-    replace_table(lines.select(*PAIR, "group_id").dropDuplicates(["group_id"]), out + "/groups")
+    replace_table(lines.select(*PAIR, "group_id").distinct(), out + "/groups")
     replace_table(lines, out + "/lines")
     return spark.read.parquet(out + "/lines").select(
         "sale_id", "store", "product", "amount", "units", "sold_at", "group_id")

@@ -129,7 +129,7 @@ def _checked(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_and_load_students(spark: SparkSession, root: str, on_bad: str = "quarantine") -> DataFrame:
     """Validate the feed, load the school and student tables, return the loaded students."""
-    paths = _paths(spark, "students", root)
+    paths = _paths(spark, "normalize_and_load_students", root)
     load_students(_checked(spark, root), paths, on_bad)
     return read_loaded(spark, paths)
 
@@ -149,7 +149,7 @@ FROM s JOIN k ON s.school_name = k.school_name
 
 def student_roster(spark: SparkSession, root: str) -> DataFrame:
     """The loaded students with their school names, numbered in student-name order."""
-    paths = _paths(spark, "students", root)
+    paths = _paths(spark, "student_roster", root)
     load_students(_checked(spark, root), paths)
     loaded = read_loaded(spark, paths).select("student_name", "school_name")
     return number_rows(loaded, ["student_name"], name="row_no").select("row_no", "student_name", "school_name")
@@ -162,7 +162,7 @@ SELECT row_number() OVER (ORDER BY name) AS row_no, name AS student_name, school
 
 def school_rosters(spark: SparkSession, root: str) -> DataFrame:
     """One row per loaded school with its students' names in order."""
-    paths = _paths(spark, "students", root)
+    paths = _paths(spark, "school_rosters", root)
     load_students(_checked(spark, root), paths)
     loaded = read_loaded(spark, paths)
     return loaded.groupBy("school_name").agg(F.count(F.lit(1)).alias("n_students"),
@@ -177,7 +177,7 @@ FROM ({SURVIVORS_SQL}) GROUP BY school_name
 
 def student_load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the student, school and quarantine tables after a load, and blank lines."""
-    paths = _paths(spark, "students", root)
+    paths = _paths(spark, "student_load_counts", root)
     checked = _checked(spark, root)
     load_students(checked, paths)
     counts = [spark.read.parquet(paths[t]).count() for t in ("students", "schools", "quarantine")]

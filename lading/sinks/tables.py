@@ -15,7 +15,9 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         reader = spark.read.schema(schema) if schema is not None else spark.read
         df = reader.parquet(path)
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lading.sinks.tables import read_if_exists
+
 
 DEFAULT_POLL = "2 seconds"
 
@@ -100,6 +102,13 @@ def as_batch_sink(sink):
     return sink if callable(sink) else batch_sink(sink)
 
 
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table a batch sink wrote; without rows when no micro-batch had any."""
+    schema += ", batch_id bigint"
+    found = read_if_exists(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def latest_values(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The last update of each key in a batch-partitioned changelog."""
     last = F.max(F.struct("batch_id", *values)).alias("_last")

@@ -10,7 +10,7 @@ from lading.operators.messages import MESSAGE_SCHEMA, RECORD_ID, subscriptions
 from lading.operators.sizing import broadcast_if_small
 from lading.sources.tables import read_table, table_path
 from lading.session import run_dir
-from lading.streaming.common import as_batch_sink, batch_sink, drain, latest_values, start, stream_files
+from lading.streaming.common import as_batch_sink, batch_sink, drain, latest_values, read_sink, start, stream_files
 
 TEXT_TOPIC = "text-lines"
 STREAM_COUNTS_TOPIC = "word-counts"
@@ -44,7 +44,7 @@ def running_key_counts(spark: SparkSession, root: str, files_per_batch: int | No
     stream = stream_files(spark, table_path(root, "topic_messages"), MESSAGE_SCHEMA,
                           files_per_batch=files_per_batch)
     drain(running_counts_query(stream, run + "/updates"), run + "/checkpoint")
-    return latest_values(spark.read.parquet(run + "/updates"), ["topic", "key"], ["count"])
+    return latest_values(read_sink(spark, run + "/updates", "topic string, key binary, count bigint"), ["topic", "key"], ["count"])
 
 
 RUNNING_KEY_COUNTS_SQL = """
@@ -72,7 +72,7 @@ def streaming_word_count(spark: SparkSession, root: str, files_per_batch: int |
     stream = stream_files(spark, table_path(root, "topic_messages"), MESSAGE_SCHEMA,
                           files_per_batch=files_per_batch).where(F.col("topic") == TEXT_TOPIC)
     drain(word_count_query(stream, run + "/published"), run + "/checkpoint")
-    published = spark.read.parquet(run + "/published")
+    published = read_sink(spark, run + "/published", "topic string, key binary, value binary")
     last = latest_values(published, ["key"], ["value"])
     return last.select(utf8_text("key").alias("word"), bytes_long("value").alias("count"))
 
@@ -164,7 +164,7 @@ def fan_out_subscribers(spark: SparkSession, root: str, files_per_batch: int | N
         sinks.append((group, sink))
     received = None
     for group, sink in sinks:
-        got = spark.read.parquet(sink).select(F.lit(group).alias("group_id"), "topic", "partition", "offset")
+        got = read_sink(spark, sink, "topic string, partition int, offset bigint").select(F.lit(group).alias("group_id"), "topic", "partition", "offset")
         received = got if received is None else received.unionByName(got)
     per = (received.dropDuplicates(["group_id", *RECORD_ID]).groupBy("group_id", "topic")
            .agg(F.count(F.lit(1)).alias("n_received"), F.count_distinct("partition").alias("n_partitions")))

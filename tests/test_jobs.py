@@ -1,13 +1,16 @@
 """Jobs whose ids or estimates are open, checked by their laws and by brute force."""
 
+import json
 import os
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from lading.plans import messages, movies, retries, sales, statements, students, words
+from lading.functions.codec import hex_to_long
+from lading.plans import messages, movies, paging, retries, sales, statements, students, words
 from lading.sources.tables import table_path
+from lading.streaming import messages as streams
 
 
 @pytest.fixture(scope="module")
@@ -87,22 +90,75 @@ def test_fail_mode_loads_nothing(spark, scratch):
     assert [r.status for r in spark.read.parquet(paths["quarantine"]).collect()] == ["malformed"]
 
 
-@pytest.mark.parametrize("feed,want", [
-    ([("Mark", "A"), ("Mark", "A")], [("Mark", "A")]),
-    ([("Mark", "A"), ("Maria", "A")], [("Maria", "A"), ("Mark", "A")]),
-    ([("Mark", "A"), ("Maria", "B")], [("Maria", "B"), ("Mark", "A")]),
-    ([("Mark", "A"), ("Mark", "B")], [("Mark", "A")]),
-])
-def test_student_cases(spark, scratch, feed, want):
-    # Student names and schools made up for the test.
-    rows = [(i, "f", i, f'{{"id":0,"name":"{n}","schoolId":0,"schoolName":"{s}"}}') for i, (n, s) in enumerate(feed)]
-    lines = spark.createDataFrame(rows, "line_id bigint, source_file string, line_no int, line string")
+def _feed(spark, *students, first=1):
+    # Names and schools are made up for the test.
+    rows = [(i, "feed", i, json.dumps({"name": n, "schoolName": s})) for i, (n, s) in enumerate(students, first)]
+    return spark.createDataFrame(rows, "line_id bigint, source_file string, line_no int, line string")
+
+
+def test_student_names_are_exact_text_and_the_first_line_wins(spark, scratch):
     paths = {t: f"{scratch}/{t}" for t in ("schools", "students", "quarantine")}
-    students.load_students(students.classify_lines(lines), paths)
-    loaded = students.read_loaded(spark, paths).collect()
-    assert sorted((r.student_name, r.school_name) for r in loaded) == want
-    schools = spark.read.parquet(paths["schools"]).collect()
-    assert sorted(r.school_name for r in schools) == sorted({s for _, s in want})
+    feed = _feed(spark, ("Ines Prado", "North"), ("ines prado", "North"), ("Ines Prado ", "Lake"), ("Ines Prado", "Harbour"))
+    want = [("Ines Prado", "North"), ("Ines Prado ", "Lake"), ("ines prado", "North")]
+    for _ in range(2):
+        students.load_students(students.classify_lines(feed.orderBy(F.desc("line_id"))), paths)
+        assert sorted((r.student_name, r.school_name) for r in students.read_loaded(spark, paths).collect()) == want
+    # Only the dropped fourth line names the harbour school.
+    assert sorted(r.school_name for r in spark.read.parquet(paths["schools"]).collect()) == ["Lake", "North"]
+
+
+def test_student_results_stay_readable_after_another_job(spark, root):
+    held = students.normalize_and_load_students(spark, root)
+    n = held.count()
+    students.school_rosters(spark, root).count()
+    assert held.count() == n
+
+
+def test_lines_with_anything_after_the_object_are_malformed(spark):
+    # Deliberately broken lines, made up for the test.
+    lines = {'{"name":"x","schoolName":"A"}] }': "malformed", '{"name":"x","schoolName":"A"}, {}': "malformed",
+             '{"name":"x","schoolName":"A"} ': "ok", '{"name":"x","schoolName":"A"},"y"]': "malformed", "\u00a0\u3000": "blank"}
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
+    assert {r.line_id: r.status for r in students.classify_lines(rows).collect()} == dict(enumerate(lines.values()))
+
+
+def _log(spark, folder, rows):
+    """A message log made up for the test: (topic, partition, offset, time) rows."""
+    made = spark.createDataFrame([(b"k", b"v", t, p, o, at) for t, p, o, at in rows],
+                                 "key binary, value binary, topic string, partition int, offset bigint, at string")
+    made.withColumn("timestamp", F.to_timestamp("at")).drop("at").write.parquet(f"{folder}/topic_messages.parquet")
+
+
+def test_latest_start_follows_the_logs_own_time_range(spark, scratch):
+    _log(spark, scratch, [("t", 0, i, f"2031-07-{i + 1:02d} 00:00:00") for i in range(10)])
+    assert sorted(r.offset for r in messages.start_from_latest(spark, scratch).collect()) == [5, 6, 7, 8, 9]
+
+
+def test_streams_without_matching_records_return_no_rows(spark, scratch):
+    made = spark.createDataFrame([(None, b"v", "t", 0, 0)], "key binary, value binary, topic string, partition int, offset bigint")
+    made.withColumn("timestamp", F.current_timestamp()).write.parquet(f"{scratch}/topic_messages.parquet")
+    spark.createDataFrame([("g", "silent")], "group_id string, topic string").write.parquet(f"{scratch}/group_offsets.parquet")
+    assert streams.running_key_counts(spark, scratch).count() == 0
+    assert streams.streaming_word_count(spark, scratch).count() == 0
+    assert [tuple(r) for r in streams.fan_out_subscribers(spark, scratch).collect()] == [("g", "silent", 0, 0)]
+
+
+def test_sale_group_ids_and_pairs_match_one_to_one(spark, root):
+    lines = sales.sales_by_store_product(spark, root).select("store", "product", "group_id").distinct()
+    assert lines.count() == lines.select("group_id").distinct().count() == lines.select("store", "product").distinct().count()
+
+
+def test_a_rerun_over_fewer_pages_returns_only_them(spark, scratch):
+    for n in (30, 10):
+        pages = spark.range(1, n + 1).select(F.col("id").alias("page"), F.lit(0).alias("position"), F.lit("x").alias("name"),
+                                             F.lit(1.0).alias("value"), F.current_timestamp().alias("fetched_at"))
+        pages.write.mode("overwrite").parquet(f"{scratch}/api_pages.parquet")
+        assert paging.paged_export(spark, scratch).count() == n
+
+
+def test_hexadecimal_text_has_no_line_end(spark):
+    row = spark.createDataFrame([("ff", "ff\n")], "a string, b string").select(hex_to_long("a"), hex_to_long("b")).first()
+    assert tuple(row) == (255, None)
 
 
 def test_approx_distinct_keys_within_bound(spark, root):
@@ -194,7 +250,7 @@ def test_for_each_notify_reaches_every_row(spark, root):
 
 
 def test_start_from_latest_reads_only_later_offsets(spark, root):
-    got = {(r.topic, r.partition, r.offset) for r in messages.start_from_latest(spark, root).collect()}
+    got = {(r.topic, r.partition, r.offset) for r in messages.start_from_latest(spark, root, "2026-03-16 00:00:00").collect()}
     want = set(_q(root, """
         WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages),
         s AS (SELECT topic, "partition", max("offset") + 1 AS e FROM r
