@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from lading.operators.numbering import number_rows
+from lading.operators.numbering import join_group_values, number_rows, running_max_before
 from lading.operators.relational import nest
+from lading.operators.sizing import broadcast_if_small
 
 MESSAGE_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -25,13 +26,12 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 def archive_layout(messages: DataFrame) -> DataFrame:
     """Distinct records laid out for an archive partitioned by topic.
 
-    Copies are collapsed first, map-side and then by a hash shuffle, so even a record
-    archived a great many times costs one row per map task.  A range partitioning on
-    (topic, partition, offset) then gives each task a contiguous run of one topic (about
-    one file per task instead of one per task and topic) with offsets sorted, so offset
+    The log moves once: a range partitioning on (topic, partition, offset) brings the
+    copies of a record together and gives each task a contiguous run of one topic (about
+    one file per task instead of one per task and topic), with offsets sorted, so offset
     filters skip row groups when replaying.
     """
-    return distinct_records(messages).repartitionByRange(*RECORD_ID).sortWithinPartitions(*RECORD_ID)
+    return distinct_records(messages.repartitionByRange(*RECORD_ID)).sortWithinPartitions(*RECORD_ID)
 
 
 def archive_summary(records: DataFrame) -> DataFrame:
@@ -91,47 +91,53 @@ def records_to_redeliver(records: DataFrame, subs: DataFrame, positions: DataFra
             .select("group_id", "topic", "partition", "offset", "key", "value"))
 
 
-def replay_from(records: DataFrame, starts: DataFrame) -> DataFrame:
+def replay_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Records of the listed partitions at or after their start offset (inclusive).
 
-    ``starts`` has (topic, partition, start); partitions not listed are not read.
+    ``starts`` has (topic, partition, start), one row per partition at most; partitions not
+    listed are not read.  The log is filtered where it lies, and only what is replayed
+    moves, to drop its copies.
     """
-    return (records.join(starts, ["topic", "partition"])
-            .where(F.col("offset") >= F.col("start"))
-            .select("topic", "partition", "offset", "key", "value", "timestamp"))
+    wanted = (messages.join(broadcast_if_small(starts), ["topic", "partition"])
+              .where(F.col("offset") >= F.col("start")))
+    return distinct_records(wanted).select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
-def read_after_snapshot(records: DataFrame, snapshot: DataFrame) -> DataFrame:
+def read_after_snapshot(messages: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Records a subscriber that started at ``snapshot`` (topic, partition, end_offset)
     receives when it starts from the latest offset: those at or past the end it saw.
-    Partitions that had no records then are read from their first record."""
-    return (records.join(snapshot, ["topic", "partition"], "left")
-            .where(F.col("end_offset").isNull() | (F.col("offset") >= F.col("end_offset")))
-            .drop("end_offset"))
+    Partitions that had no records then are read from their first record.  As in
+    `replay_from`, only these records move."""
+    return distinct_records(
+        messages.join(broadcast_if_small(snapshot), ["topic", "partition"], "left")
+        .where(F.col("end_offset").isNull() | (F.col("offset") >= F.col("end_offset")))
+        .drop("end_offset"))
+
+
+def records_of(messages: DataFrame, wanted: DataFrame, kept: list[str]) -> DataFrame:
+    """The records listed in ``wanted`` (by record id), with ``kept`` columns of both sides.
+
+    ``wanted`` should be a saved table: while it is small it goes to the log, and no other
+    record moves; a larger one meets the log by record id, in the shuffle that also drops
+    the copies.
+    """
+    found = messages.select(*RECORD_ID, *[c for c in kept if c not in wanted.columns]).join(
+        broadcast_if_small(wanted), RECORD_ID)
+    return distinct_records(found).select(*kept)
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Maximal runs of absent offsets strictly inside each partition's offset range.
 
-    Gap starts are offsets whose predecessor is present and which are absent themselves;
-    gap ends likewise from the other side.  Both come from anti-joins, so no partition is
-    ever sorted in one task; the k-th start of a partition pairs with its k-th end.
+    A gap lies wherever an offset is more than one past the offset before it, which is the
+    largest among the earlier ones, so no partition is ever sorted in one task.
     """
     tp = ["topic", "partition"]
     present = messages.select(*tp, "offset").distinct()
-    bounds = present.groupBy(*tp).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    starts = (present.select(*tp, (F.col("offset") + 1).alias("offset"))
-              .join(present, [*tp, "offset"], "left_anti")
-              .join(bounds, tp).where(F.col("offset") < F.col("hi"))
-              .select(*tp, F.col("offset").alias("gap_start")))
-    ends = (present.select(*tp, (F.col("offset") - 1).alias("offset"))
-            .join(present, [*tp, "offset"], "left_anti")
-            .join(bounds, tp).where(F.col("offset") > F.col("lo"))
-            .select(*tp, F.col("offset").alias("gap_end")))
-    starts = number_rows(starts, ["gap_start"], tp, name="k")
-    ends = number_rows(ends, ["gap_end"], tp, name="k")
-    return (starts.join(ends, [*tp, "k"])
-            .select(*tp, "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("n_missing")))
+    after = running_max_before(present, "offset", ["offset"], tp, name="previous")
+    return (after.where(F.col("offset") > F.col("previous") + 1)
+            .select(*tp, (F.col("previous") + 1).alias("gap_start"), (F.col("offset") - 1).alias("gap_end"),
+                    (F.col("offset") - F.col("previous") - 1).alias("n_missing")))
 
 
 def partition_by_key(records: DataFrame, n: int) -> DataFrame:
@@ -139,15 +145,33 @@ def partition_by_key(records: DataFrame, n: int) -> DataFrame:
 
     Equal non-null keys share a partition (hash of the key bytes); null-key records are
     spread by their source position.  Offsets run 0..m-1 per new partition in source
-    (partition, offset) order, so each key keeps its order.
+    (partition, offset) order, so each key keeps its order.  Only record ids are numbered;
+    payloads move once, to meet their new places.
     """
     src = records.select("topic", "key", "value", F.col("partition").alias("source_partition"),
                          F.col("offset").alias("source_offset"))
+    source = ["topic", "source_partition", "source_offset"]
     part = F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(n))) \
         .otherwise(F.pmod(F.xxhash64("source_partition", "source_offset"), F.lit(n))).cast("int")
-    placed = src.withColumn("partition", part)
-    return number_rows(placed, ["source_partition", "source_offset"], ["topic", "partition"],
-                       name="offset", start=0)
+    places = number_rows(src.select(*source, part.alias("partition")), ["source_partition", "source_offset"],
+                         ["topic", "partition"], name="offset", start=0)
+    return src.join(places, source)
+
+
+def messages_by_key_flat(records: DataFrame) -> DataFrame:
+    """One row per keyed record with its key's totals and its place ``seq`` in log order.
+
+    The records of a hot key never gather.  Only keys and record ids are numbered; values
+    move once, by record id.
+    """
+    keyed = records.where(F.col("key").isNotNull())
+    ids = keyed.select("topic", "key", "partition", "offset")
+    numbered = number_rows(ids, ["partition", "offset"], ["topic", "key"], name="seq")
+    totals = numbered.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n_messages"),
+                                                  F.count_distinct("partition").alias("n_partitions"))
+    return (join_group_values(numbered, totals, ["topic", "key"], "seq", "n_messages")
+            .join(keyed.select(*RECORD_ID, "value"), RECORD_ID)
+            .select("topic", "key", "n_messages", "n_partitions", "seq", "partition", "offset", "value"))
 
 
 def key_partition_violations(records: DataFrame) -> DataFrame:

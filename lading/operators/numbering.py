@@ -103,3 +103,18 @@ def running_max_before(df: DataFrame, value: str, order_by: list[str], partition
     joined = placed.join(carry, cond, "left").withColumn("_ld_local", F.max(value).over(within))
     best = F.greatest(F.col("_ld_local"), F.col("_ld_s__ld_carry"))
     return joined.withColumn(name, best).drop(*carry.columns, "_ld_local", _PID)
+
+
+def join_group_values(numbered: DataFrame, values: DataFrame, groups: list[str], number: str, count: str,
+                      share: int = 100_000) -> DataFrame:
+    """Give every row of ``numbered`` (1, 2, ... in ``number``) the values of its group.
+
+    ``values`` has one row per group with its row count in ``count``.  It is repeated for
+    every ``share`` rows of the group, and each row meets the copy of its share, so the
+    rows of a large group are spread over as many tasks as it has shares.
+    """
+    def place(c: str) -> Column:
+        return F.floor((F.col(c) - 1) / share).cast("bigint")
+
+    copies = values.withColumn("_ld_share", F.explode(F.sequence(F.lit(0).cast("bigint"), place(count))))
+    return numbered.withColumn("_ld_share", place(number)).join(copies, [*groups, "_ld_share"]).drop("_ld_share")

@@ -77,20 +77,15 @@ def is_dead_letter_forward() -> F.Column:
     return (F.col("outcome") == EXHAUSTED) & (F.col("on_exhausted") == "dead_letter")
 
 
-def retry_routes(outcomes: DataFrame, keep_key: bool = True) -> DataFrame:
-    """Exhausted records of ``retry_topic`` topics, addressed to their next topic."""
-    key = F.col("key") if keep_key else F.lit(None).cast("binary")
-    return (outcomes.where(is_retry_forward())
-            .select(F.col("topic").alias("source_topic"), "partition", "offset",
-                    next_topic("topic").alias("target_topic"), key.alias("key"), "value"))
+def retry_routes(outcomes: DataFrame) -> DataFrame:
+    """Ids of the exhausted records of ``retry_topic`` topics, with their next topic."""
+    return outcomes.where(is_retry_forward()).select(*RECORD_ID, next_topic("topic").alias("target_topic"))
 
 
 def dead_letter_routes(outcomes: DataFrame) -> DataFrame:
-    """Exhausted records of ``dead_letter`` topics, addressed to their dead-letter topic."""
+    """Ids of the exhausted records of ``dead_letter`` topics, with their dead-letter topic."""
     return (outcomes.where(is_dead_letter_forward())
-            .select(F.col("topic").alias("source_topic"), "partition", "offset",
-                    dead_letter_topic("topic", F.col("dead_letter_suffix")).alias("target_topic"),
-                    "key", "value"))
+            .select(*RECORD_ID, dead_letter_topic("topic", F.col("dead_letter_suffix")).alias("target_topic")))
 
 
 def retry_delay_violations(attempts: DataFrame, policies: DataFrame) -> DataFrame:

@@ -83,12 +83,7 @@ def messages_by_key_flat(spark: SparkSession, root: str) -> DataFrame:
     Numbering is parallel within a key, so a key holding a third of the log is spread
     over many tasks instead of being gathered into one value.
     """
-    recs = _records(spark, root).where(F.col("key").isNotNull()).select("topic", "key", "partition", "offset", "value")
-    totals = recs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n_messages"),
-                                              F.count_distinct("partition").alias("n_partitions"))
-    numbered = number_rows(recs, ["partition", "offset"], ["topic", "key"], name="seq")
-    return numbered.join(totals, ["topic", "key"]).select(
-        "topic", "key", "n_messages", "n_partitions", "seq", "partition", "offset", "value")
+    return M.messages_by_key_flat(_records(spark, root))
 
 
 MESSAGES_BY_KEY_FLAT_SQL = """
@@ -150,10 +145,12 @@ def replay_from_offset(spark: SparkSession, root: str, starts: dict | None = Non
     """Read partitions again from their start offsets, inclusive; partitions not listed
     are not read.  Without a list, every partition is replayed from the middle of its
     offset range."""
-    recs = _records(spark, root)
+    log = read_table(spark, root, "topic_messages")
     if starts is None:
-        return M.replay_from(recs, midpoint_starts(recs))
-    return M.replay_from(recs, F.broadcast(starts_frame(spark, starts)))
+        return M.replay_from(log, midpoint_starts(log))
+    listed = log.where(F.col("topic").isin(sorted({topic for topic, _ in starts}))
+                       & (F.col("offset") >= min(starts.values(), default=0)))
+    return M.replay_from(listed, starts_frame(spark, starts))
 
 
 REPLAY_FROM_OFFSET_SQL = """
@@ -199,8 +196,8 @@ def resume_after_restart(spark: SparkSession, root: str) -> DataFrame:
     """Records each group must receive again after a stop: all not yet committed.
 
     The redelivered records are written first; only then are the groups' new positions
-    (one past the last record delivered per partition) appended to a commit log, so a
-    crash between the two steps redelivers rather than skips.
+    (one past the last record delivered per partition) written beside them, so a crash
+    between the two steps redelivers rather than skips.
     """
     offsets = read_table(spark, root, "group_offsets")
     again = M.records_to_redeliver(_records(spark, root), M.subscriptions(offsets), M.group_positions(offsets))
@@ -229,16 +226,16 @@ def start_from_latest(spark: SparkSession, root: str, started_at: str | None = N
     """What a new subscriber that starts at ``started_at`` from the latest offsets gets:
     only records written after that moment, by default the middle of the log's own time
     range.  The log end at that moment is the snapshot of offsets produced by then."""
-    recs = _records(spark, root)
+    log = read_table(spark, root, "topic_messages")
     if started_at is None:
-        times = read_table(spark, root, "topic_messages", ["timestamp"]).select(F.unix_micros("timestamp").alias("t"))
+        times = log.select(F.unix_micros("timestamp").alias("t"))
         middle = times.agg(F.expr("min(t) + (max(t) - min(t)) div 2")).first()[0]
         start = F.timestamp_micros(F.lit(middle))
     else:
         start = F.to_timestamp(F.lit(started_at))
-    snapshot = (recs.where(F.col("timestamp") <= start)
+    snapshot = (log.where(F.col("timestamp") <= start)
                 .groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset")))
-    return M.read_after_snapshot(recs, snapshot).select(*M.MESSAGE_COLUMNS)
+    return M.read_after_snapshot(log, snapshot).select(*M.MESSAGE_COLUMNS)
 
 
 START_FROM_LATEST_SQL = """
@@ -288,8 +285,9 @@ def approx_distinct_keys_per_topic(spark: SparkSession, root: str, rsd: float =
 
 def approx_value_size_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of value sizes per topic (rank error 1/accuracy)."""
-    recs = _records(spark, root).where(F.col("value").isNotNull())
-    q = F.percentile_approx(F.length("value"), [0.5, 0.9, 0.99], accuracy)
+    log = read_table(spark, root, "topic_messages", [*M.RECORD_ID, "value"])
+    recs = M.distinct_records(log.where(F.col("value").isNotNull()).select(*M.RECORD_ID, F.length("value").alias("size")))
+    q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return (recs.groupBy("topic").agg(q.alias("q"))
             .select("topic", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"),
                     F.col("q")[2].cast("int").alias("p99")))

@@ -5,19 +5,22 @@ audit log, delay checks and summaries."""
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lading.functions.topics import is_dead_letter, next_topic
+from lading.operators import handlers as H
 from lading.operators import messages as M
 from lading.operators import retry as R
 from lading.operators.sizing import broadcast_if_small
-from lading.session import job_dir
-from lading.sinks.tables import append_new, read_if_exists
+from lading.session import job_dir, run_dir, work_root
+from lading.sinks.tables import append_new, read_if_exists, replace_table
 from lading.sources.tables import read_table
 
 _log = logging.getLogger(__name__)
 
+RESULT_COLUMNS = ["topic", "partition", "offset", "ok", "attempts", "errors", "recovery"]
 ROUTE_COLUMNS = ["source_topic", "partition", "offset", "target_topic", "key", "value"]
 ROUTE_SCHEMA = ("source_topic string, partition int, offset bigint, target_topic string, "
                 "key binary, value binary")
@@ -97,19 +100,27 @@ SELECT topic, "partition", "offset", n_attempts, outcome, last_error FROM ({OUTC
 """
 
 
-def _publish_routes(spark: SparkSession, routes: DataFrame, job: str, root: str) -> DataFrame:
+def _publish_routes(spark: SparkSession, routes: DataFrame, job: str, root: str, keep_key: bool = True) -> DataFrame:
     """Append each route once to the job's outbox, a topic archive partitioned by target
-    topic that remembers what it already forwarded, and return the outbox."""
+    topic that remembers what it already forwarded, and return the outbox.
+
+    Routes are found from ids, attempts and policies alone; keys and values are then
+    fetched for the forwarded records only."""
     path = job_dir(spark, job, root) + "/outbox"
-    append_new(routes.select(*ROUTE_COLUMNS), path, ["source_topic", "partition", "offset"],
+    work_root(spark)
+    forwarded = M.records_of(read_table(spark, root, "topic_messages"), routes.checkpoint(),
+                             [*M.RECORD_ID, "target_topic", "key", "value"]).withColumnRenamed("topic", "source_topic")
+    if not keep_key:
+        forwarded = forwarded.withColumn("key", F.lit(None).cast("binary"))
+    append_new(forwarded.select(*ROUTE_COLUMNS), path, ["source_topic", "partition", "offset"],
                partition_by=["target_topic"])
     return read_if_exists(spark, path, ROUTE_SCHEMA).select(*ROUTE_COLUMNS)
 
 
 def retry_routing(spark: SparkSession, root: str, keep_key: bool = True) -> DataFrame:
     """Forward exhausted records of retrying topics to their next topic, each once."""
-    routes = R.retry_routes(_outcomes(spark, root), keep_key)
-    return _publish_routes(spark, routes, "retry_routing" + ("" if keep_key else "_unkeyed"), root)
+    routes = R.retry_routes(_outcomes(spark, root))
+    return _publish_routes(spark, routes, "retry_routing" + ("" if keep_key else "_unkeyed"), root, keep_key)
 
 
 RETRY_ROUTING_SQL = f"""
@@ -136,16 +147,23 @@ FROM ({OUTCOMES_SQL}) WHERE outcome = 'exhausted' AND on_exhausted = 'dead_lette
 
 def skip_failures(spark: SparkSession, root: str) -> DataFrame:
     """Drop exhausted records of ``skip`` topics, pass processed ones on and report how
-    many were dropped as an observed job metric (``lading.skipped``)."""
+    many were dropped as an observed job metric (``lading.skipped``).
+
+    Outcomes are computed once, from ids alone, and kept for the counts and for choosing
+    the records to pass on."""
     from pyspark.sql import Observation
     policies = read_table(spark, root, "topic_policies")
     skip_topics = policies.where((F.col("on_exhausted") == "skip") & (F.col("consumers") > 0)).select("topic")
-    outcomes = _outcomes(spark, root).join(broadcast_if_small(skip_topics), "topic")
+    skipping = broadcast_if_small(skip_topics)
     metric = Observation("lading.skipped")
-    observed = outcomes.observe(metric, F.count_if(F.col("outcome") == R.EXHAUSTED).alias("skipped"))
-    path = job_dir(spark, "skip_failures", root) + "/processed"
-    (observed.where(F.col("outcome") == R.PROCESSED).select(*M.MESSAGE_COLUMNS)
-     .write.mode("overwrite").partitionBy("topic").parquet(path))
+    path = job_dir(spark, "skip_failures", root)
+    observed = (_outcomes(spark, root).join(skipping, "topic").select(*M.RECORD_ID, "outcome")
+                .observe(metric, F.count_if(F.col("outcome") == R.EXHAUSTED).alias("skipped")))
+    replace_table(observed, path + "/outcomes")
+    outcomes = spark.read.parquet(path + "/outcomes")
+    log = read_table(spark, root, "topic_messages").join(skipping, "topic")
+    passed = M.records_of(log, outcomes.where(F.col("outcome") == R.PROCESSED).drop("outcome"), M.MESSAGE_COLUMNS)
+    replace_table(passed, path + "/processed", partition_by=["topic"])
     _log.info("skip_failures dropped %s exhausted records", metric.get.get("skipped", 0))
     counts = outcomes.groupBy("topic").agg(
         F.count_if(F.col("outcome") == R.PROCESSED).alias("n_processed"),
@@ -232,21 +250,41 @@ WHERE p.consumers > 0 GROUP BY p.topic
 """
 
 
-def process_with_retry(spark: SparkSession, root: str, handler=None, honor_delay: bool = False) -> DataFrame:
+def process_with_retry(spark: SparkSession, root: str, handler=H.reject_tombstones, **options) -> DataFrame:
     """Run a handler (default: reject records without a value) on every consumed record
-    with the topic's retry policy, keep the results, and return them."""
-    from lading.operators.handlers import process_with_retry as run_handler, reject_tombstones
-    results = run_handler(_consumed(spark, root), handler or reject_tombstones, honor_delay)
-    path = job_dir(spark, "process_with_retry", root) + "/results"
-    results.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("topic", "partition", "offset", "ok", "attempts", "errors", "recovery")
+    with the topic's tries and delay, and say how each record ended.
+
+    Options are those of `lading.operators.handlers.process_with_retry`."""
+    results = H.process_with_retry(_consumed(spark, root), handler, run_dir(spark, "process_with_retry", root), **options)
+    return results.select(*RESULT_COLUMNS)
 
 
-def handler_failure_audit(spark: SparkSession, root: str, handler=None) -> DataFrame:
+def retry_pipeline(spark: SparkSession, root: str, handler=H.reject_tombstones, **options) -> DataFrame:
+    """Process the consumed topics, publish exhausted records to their retry or dead-letter
+    topic, then consume the retry topics under their own policies, until nothing is left.
+
+    Returns the results of every hop (from 0).  A forwarded record keeps the partition and
+    offset of its source.  Naming a retry topic's successor gives a dead-letter topic, so
+    the hops come to an end.
+    """
+    run = run_dir(spark, "retry_pipeline", root)
+    policies = read_table(spark, root, "topic_policies")
+    consumed, hops = _consumed(spark, root), []
+    while not hops or not consumed.isEmpty():
+        folder = f"{run}/hop-{len(hops)}"
+        results = H.process_with_retry(consumed, handler, folder + "/tries", **options)
+        hops.append(results.select(F.lit(len(hops)).alias("hop"), *RESULT_COLUMNS))
+        sent = H.exhausted_records(spark, folder + "/tries").where(F.col("recovery") != "skipped")
+        replace_table(sent.withColumnsRenamed({"topic": "source_topic", "recovery": "topic"}), folder + "/published")
+        again = spark.read.parquet(folder + "/published").where(F.col("on_exhausted") == "retry_topic")
+        consumed = R.apply_topic_policy(again.drop("on_exhausted"), policies)
+    return reduce(DataFrame.unionByName, hops)
+
+
+def handler_failure_audit(spark: SparkSession, root: str, handler=H.reject_tombstones, **options) -> DataFrame:
     """Run the handler with retries and append one audit row per failed try (record,
     try number, error) to an audit table that never takes a row twice."""
-    from lading.operators.handlers import handler_failures
-    failures = handler_failures(process_with_retry(spark, root, handler))
+    failures = H.handler_failures(process_with_retry(spark, root, handler, **options))
     path = job_dir(spark, "handler_failure_audit", root) + "/audit"
     append_new(failures, path, ["topic", "partition", "offset", "attempt"])
     return spark.read.parquet(path).select("topic", "partition", "offset", "attempt", "error")

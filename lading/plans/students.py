@@ -124,7 +124,9 @@ def read_loaded(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def _checked(spark: SparkSession, root: str) -> DataFrame:
-    return classify_lines(read_table(spark, root, "enrolment_lines"))
+    """The classified feed, parsed once and saved for all tables that a load writes."""
+    work_root(spark)
+    return classify_lines(read_table(spark, root, "enrolment_lines")).checkpoint()
 
 
 def normalize_and_load_students(spark: SparkSession, root: str, on_bad: str = "quarantine") -> DataFrame:
@@ -245,21 +247,20 @@ def merge_students(checked_new: DataFrame, paths: dict[str, str]) -> None:
 
 def split_feed_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first half of the feed files (rounded down, ascending names) and the rest."""
-    files = lines.select("source_file").distinct()
-    n_files = files.count()
-    ranked = number_rows(files, ["source_file"], name="_file_no")
-    tagged = lines.join(ranked, "source_file")
-    first = tagged.where(F.col("_file_no") <= n_files // 2).drop("_file_no")
-    rest = tagged.where(F.col("_file_no") > n_files // 2).drop("_file_no")
-    return first, rest
+    ranked = number_rows(lines.select("source_file").where(F.col("source_file").isNotNull()).distinct(),
+                         ["source_file"], name="file_no")
+    half = ranked.count() // 2
+    last = ranked.where(F.col("file_no") == half).first()
+    early = F.lit(False) if last is None else F.col("source_file") <= last["source_file"]
+    return lines.where(early), lines.where(F.col("source_file").isNotNull() & ~early)
 
 
 def incremental_student_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the first half of the feed files, merge the rest by name, return the students."""
     paths = _paths(spark, "incremental_student_load", root)
-    first, rest = split_feed_files(read_table(spark, root, "enrolment_lines"))
-    load_students(classify_lines(first), paths)
-    merge_students(classify_lines(rest), paths)
+    first, rest = split_feed_files(_checked(spark, root))
+    load_students(first, paths)
+    merge_students(rest, paths)
     return read_loaded(spark, paths)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from lading.operators.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA, end_offsets
 from lading.operators.numbering import number_rows
+from lading.operators.sizing import broadcast_if_small
 from lading.sinks.tables import read_if_exists
 
 
@@ -39,7 +40,7 @@ def publish_archive(records: DataFrame, path: str, partitions: int = 8, order_by
                          name="offset", start=0)
     existing = read_if_exists(spark, path, MESSAGE_SCHEMA)
     if existing is not None:
-        ends = end_offsets(existing)
+        ends = broadcast_if_small(end_offsets(existing))
         placed = (placed.join(ends, ["topic", "partition"], "left")
                   .withColumn("offset", F.col("offset") + F.coalesce(F.col("end_offset"), F.lit(0)))
                   .drop("end_offset"))

@@ -2,52 +2,45 @@
 
 from __future__ import annotations
 
-import pickle
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lading.functions.codec import utf8_text
 from lading.functions.text import tokens_by_word
 from lading.operators.messages import MESSAGE_SCHEMA
-from lading.session import ship_package
-from lading.sources.tables import table_path
+from lading.operators.numbering import join_group_values, number_rows
 from lading.session import run_dir
-from lading.streaming.common import drain, stream_files
-
-TEXT_TOPIC = "text-lines"
-CHANGE_SCHEMA = "partition int, offset bigint, position int, word string, running_count bigint"
-# Words are spread over this many state buckets by a hash; one call of the state function
-# serves a whole bucket, and a bucket's state is the counts of its words.
-BUCKETS = 1024
-
-
-def number_occurrences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Continue each word's count over this micro-batch's occurrences, in log order."""
-    counts = pickle.loads(state.get[0]) if state.exists else {}
-    occ = pd.concat(list(batches), ignore_index=True).sort_values(["word", "partition", "offset", "position"])
-    rank = occ.groupby("word", sort=False).cumcount() + 1
-    base = occ["word"].map(lambda w: counts.get(w, 0))
-    occ = occ.assign(running_count=(base + rank).astype("int64"))
-    for word, n in occ.groupby("word", sort=False).size().items():
-        counts[word] = counts.get(word, 0) + int(n)
-    state.update((pickle.dumps(counts),))
-    yield occ[["partition", "offset", "position", "word", "running_count"]]
-
-
-def changelog_query(messages: DataFrame, sink: str, buckets: int = BUCKETS):
-    """One output row per word occurrence with the word's count so far; every update is
-    published (file sink, each micro-batch committed once)."""
-    ship_package(messages.sparkSession)
-    text = messages.dropDuplicates(["partition", "offset"]).select("partition", "offset", utf8_text("value").alias("t"))
-    occ = (text.select("partition", "offset", F.posexplode(tokens_by_word("t")).alias("position", "word"))
-           .withColumn("position", F.col("position").cast("int"))
-           .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))))
-    changes = occ.groupBy("bucket").applyInPandasWithState(
-        number_occurrences, CHANGE_SCHEMA, "blob binary", "append", GroupStateTimeout.NoTimeout)
-    return changes.writeStream.format("parquet").option("path", sink).outputMode("append")
+from lading.sources.tables import table_path
+from lading.streaming.common import batch_sink, drain, latest_values, read_sink, stream_files
+from lading.streaming.messages import TEXT_TOPIC, once_per_record
+
+
+def counting_sink(sink: str):
+    """A ``foreachBatch`` function that continues each word's count over a micro-batch.
+
+    One row per word occurrence goes to ``sink``, and the new totals of the batch's words to
+    ``<sink>.totals``.  A batch builds on the totals of earlier batches only, so one that is
+    replayed after a failure gives the same rows again.  The occurrences of a common word
+    are numbered in parallel.
+    """
+    totals, occurrence = f"{sink}.totals", ["partition", "offset", "position"]
+
+    def write(words: DataFrame, batch_id: int) -> None:
+        earlier = read_sink(words.sparkSession, totals, "word string, total bigint").where(F.col("batch_id") < batch_id)
+        numbered = number_rows(words, occurrence, ["word"], name="nth")
+        counts = (numbered.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+                  .join(latest_values(earlier, ["word"], ["total"]), "word", "left")
+                  .select("word", "n", F.coalesce("total", F.lit(0)).alias("before")).checkpoint())
+        changes = join_group_values(numbered, counts, ["word"], "nth", "n")
+        batch_sink(sink)(changes.select(*occurrence, "word", (F.col("before") + F.col("nth")).alias("running_count")), batch_id)
+        batch_sink(totals)(counts.select("word", (F.col("before") + F.col("n")).alias("total")), batch_id)
+    return write
+
+
+def changelog_query(messages: DataFrame, sink: str):
+    """One output row per word occurrence with the word's count so far; every update is published."""
+    words = once_per_record(messages).select(
+        "partition", "offset", F.posexplode(tokens_by_word(utf8_text("value"))).alias("position", "word"))
+    return words.writeStream.foreachBatch(counting_sink(sink))
 
 
 def word_count_changelog_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,4 +49,5 @@ def word_count_changelog_stream(spark: SparkSession, root: str, files_per_batch:
     stream = stream_files(spark, table_path(root, "topic_messages"), MESSAGE_SCHEMA,
                           files_per_batch=files_per_batch).where(F.col("topic") == TEXT_TOPIC)
     drain(changelog_query(stream, run + "/changes"), run + "/checkpoint")
-    return spark.read.parquet(run + "/changes").select("partition", "offset", "position", "word", "running_count")
+    changes = read_sink(spark, run + "/changes", "partition int, offset bigint, position int, word string, running_count bigint")
+    return changes.drop("batch_id")

@@ -111,12 +111,6 @@ SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
 """
 
 
-def read_committed(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the log atomically, then read the output as a reader that follows the
-    commit log does: files of batches that never committed stay invisible."""
-    return publish_atomic(spark, root)
-
-
 def log_ends(spark: SparkSession, archive: str) -> DataFrame:
     """The end (last offset + 1) of every partition of an archive, as of now: the
     snapshot a subscriber that starts from the latest offsets remembers."""

@@ -226,7 +226,9 @@ def test_decode_messages_brute_force(spark, root):
 
 
 def test_process_with_retry_outcomes(spark, root):
-    res = retries.process_with_retry(spark, root).collect()
+    waits = []
+    res = retries.process_with_retry(spark, root, wait=waits.append).collect()
+    assert waits and max(waits) <= 9  # the longest policy delay, once for each further try
     assert len(res) == len(retries.apply_topic_policy(spark, root).collect())
     pol = {r.topic: r for r in spark.read.parquet(table_path(root, "topic_policies")).collect()}
     for r in res:
@@ -237,6 +239,50 @@ def test_process_with_retry_outcomes(spark, root):
             assert r.recovery is not None
 
 
+def test_handler_retries_after_the_delay_with_one_resource_per_partition(spark, scratch):
+    # Records and policies made up for the test: one works at once, one on its second try, one never.
+    from lading.operators.handlers import exhausted_records, process_with_retry
+    rows = [("t", 0, o, b"k", name, 3, 500 + o, "retry_topic", None) for o, name in enumerate([b"good", b"late", b"bad"])]
+    consumed = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary, "
+                                     "max_tries int, delay_ms bigint, on_exhausted string, dead_letter_suffix string")
+
+    def open_folder():
+        import tempfile
+        return tempfile.mkdtemp(prefix="opened-", dir=scratch)
+
+    def handler(record, folder):
+        assert os.path.isdir(folder)
+        seen = f"{scratch}/seen-{record.offset}"
+        if record.value == b"bad" or record.value == b"late" and not os.path.exists(seen):
+            open(seen, "w").close()
+            raise ValueError("not yet")
+
+    waits = []
+    got = process_with_retry(consumed.coalesce(1), handler, scratch + "/tries", open_folder, waits.append)
+    got = {r.offset: (r.ok, r.attempts, r.errors, r.recovery) for r in got.collect()}
+    error = "ValueError: not yet"
+    assert got == {0: (True, 1, [], None), 1: (True, 2, [error], None), 2: (False, 3, [error] * 3, "t_RETRY")}
+    assert waits == [0.502, 0.502]
+    assert len([f for f in os.listdir(scratch) if f.startswith("opened-")]) == 3
+    (sent,) = exhausted_records(spark, scratch + "/tries").collect()
+    assert (sent.offset, sent.key, sent.value, sent.recovery) == (2, b"k", b"bad", "t_RETRY")
+
+
+def test_retry_pipeline_consumes_the_retry_topics(spark, root):
+    def reject_tenth(record):
+        if record.offset % 10 == 0:
+            raise ValueError("every tenth record")
+
+    rows = retries.retry_pipeline(spark, root, reject_tenth, wait=lambda seconds: None).collect()
+    policies = {r.topic: r for r in spark.read.parquet(table_path(root, "topic_policies")).collect()}
+    sent = {(r.recovery, r.partition, r.offset) for r in rows
+            if r.hop == 0 and r.recovery in policies and policies[r.topic].on_exhausted == "retry_topic"}
+    again = [r for r in rows if r.hop == 1]
+    assert sent and {(r.topic, r.partition, r.offset) for r in again} == sent
+    assert all(r.attempts == policies[r.topic].max_tries and r.recovery.endswith("_DLQ") for r in again)
+    assert max(r.hop for r in rows) == 1
+
+
 def test_for_each_notify_reaches_every_row(spark, root):
     seen = spark.sparkContext.accumulator(0)
 
@@ -267,10 +313,11 @@ def test_retry_chains(spark, root):
 
 
 def test_handler_failure_audit_once_per_failed_try(spark, root):
-    first = retries.handler_failure_audit(spark, root).collect()
-    again = retries.handler_failure_audit(spark, root).collect()
+    at_once = {"wait": lambda seconds: None}
+    first = retries.handler_failure_audit(spark, root, **at_once).collect()
+    again = retries.handler_failure_audit(spark, root, **at_once).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
-    results = retries.process_with_retry(spark, root).collect()
+    results = retries.process_with_retry(spark, root, **at_once).collect()
     assert len(first) == sum(len(r.errors) for r in results)
 
 

@@ -58,12 +58,18 @@ def test_attempt_log_is_shuffled_once(spark, root):
     assert plan.count("Exchange") == 1, plan
 
 
-def test_archive_layout_collapses_copies_before_the_range_exchange(spark, root):
+def test_archive_layout_moves_the_log_once(spark, root):
     from lading.operators.messages import archive_layout
     from lading.sources.tables import read_table
     plan = _plan(archive_layout(read_table(spark, root, "topic_messages")))
-    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Exchange rangepartitioning") == 1, plan
-    assert "partial_first" in plan
+    assert plan.count("Exchange") == 1 and "Exchange rangepartitioning" in plan, plan
+
+
+@pytest.mark.parametrize("job", [messages.replay_from_offset, messages.start_from_latest], ids=lambda f: f.__name__)
+def test_the_log_is_filtered_before_it_moves(spark, root, job):
+    plan = _plan(job(spark, root))
+    moved = plan.index("Exchange hashpartitioning(topic")
+    assert plan.index("BroadcastHashJoin") > moved, plan
 
 
 def test_sale_lines_get_group_ids_without_a_shuffle(spark, root):
