@@ -25,7 +25,8 @@ def reject_tombstones(record) -> None:
         raise HandlerError("record has no value")
 
 
-def _try_each(handler: Callable, open_resource: Callable | None):
+def try_each(handler: Callable, open_resource: Callable | None):
+    """A `mapInPandas` function that calls the handler once per record and adds its ``error``."""
     def failure(*args) -> str | None:
         try:
             handler(*args)
@@ -69,7 +70,7 @@ def process_with_retry(consumed: DataFrame, handler: Callable, folder: str, open
     while delay is not None:
         if attempt > 1:
             wait(delay / 1000)
-        tried = left.mapInPandas(_try_each(handler, open_resource), TRY_SCHEMA + ", error string")
+        tried = left.mapInPandas(try_each(handler, open_resource), TRY_SCHEMA + ", error string")
         failed = F.col("error").isNotNull()
         # Keys and values are kept for the next try and for forwarding, so only of failed records.
         (tried.withColumns({c: F.when(failed, F.col(c)) for c in ("key", "value")})

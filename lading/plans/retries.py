@@ -13,6 +13,7 @@ from lading.functions.topics import is_dead_letter, next_topic
 from lading.operators import handlers as H
 from lading.operators import messages as M
 from lading.operators import retry as R
+from lading.operators import settling
 from lading.operators.sizing import broadcast_if_small
 from lading.session import job_dir, run_dir, work_root
 from lading.sinks.tables import append_new, read_if_exists, replace_table
@@ -281,6 +282,16 @@ def retry_pipeline(spark: SparkSession, root: str, handler=H.reject_tombstones,
     return reduce(DataFrame.unionByName, hops)
 
 
+def consume_until_settled(spark: SparkSession, root: str, handler=settling.fail_first_calls, **options) -> DataFrame:
+    """Consume all topics in one flow, retry and dead-letter topics included, and say where
+    each record ended: processed, skipped or parked, after how many calls of the handler.
+
+    Options are those of `lading.operators.settling.consume_until_settled`."""
+    records = M.distinct_records(read_table(spark, root, "topic_messages"))
+    return settling.consume_until_settled(records, read_table(spark, root, "topic_policies"),
+                                          run_dir(spark, "consume_until_settled", root), handler, **options)
+
+
 def handler_failure_audit(spark: SparkSession, root: str, handler=H.reject_tombstones, **options) -> DataFrame:
     """Run the handler with retries and append one audit row per failed try (record,
     try number, error) to an audit table that never takes a row twice."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lading.functions.ids import value_id
 from lading.operators.relational import nest
 from lading.session import job_dir
-from lading.sinks.tables import replace_table
+from lading.sinks.tables import replace_table, write_partitions
 from lading.sources.tables import read_table
 
 PAIR = ["store", "product"]
@@ -67,3 +67,10 @@ SELECT store, product, count(*) AS n_sales,
        list({'sale_id': sale_id, 'amount': amount, 'units': units} ORDER BY sale_id) AS sales
 FROM till_sales GROUP BY store, product
 """
+
+
+def records_per_partition(spark: SparkSession, root: str, n: int = 50, max_writers: int = 5) -> DataFrame:
+    """Write all sales into ``n`` partitions through at most ``max_writers`` writers at once,
+    and count the rows of each partition, to check that they are spread evenly."""
+    path = job_dir(spark, "records_per_partition", root) + "/sales"
+    return write_partitions(read_table(spark, root, "till_sales"), path, n, max_writers)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lading.operators.relational import nest, partition_sizes
 from lading.session import job_dir
 from lading.sinks.files import write_json_lines
+from lading.sinks.tables import replace_table
 from lading.sources.files import read_json_lines
 from lading.sources.tables import read_table
 
@@ -59,6 +60,37 @@ FROM statement_rows GROUP BY customer
 """
 
 
+def find_repeats(statements: DataFrame) -> DataFrame:
+    """Sets of lines equal in customer, description and amount: the first stands, the others repeat it."""
+    same = ["customer", "description", "amount"]
+    ids = F.array_sort(F.collect_list("statement_id"))
+    sets = statements.dropna(subset=same).groupBy(*same).agg(ids.alias("ids")).where(F.size("ids") > 1)
+    excess = F.col("amount") * F.size("repeat_ids")
+    return (sets.select(F.col("ids")[0].alias("statement_id"), *same, F.slice("ids", 2, F.size("ids")).alias("repeat_ids"))
+            .withColumn("excess", excess.cast("decimal(28,2)")))
+
+
+def repeated_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Find statement lines posted more than once and what the repeats add to the account;
+    write the lines without the repeats."""
+    lines = read_table(spark, root, "statement_rows")
+    out = job_dir(spark, "repeated_statements", root)
+    replace_table(find_repeats(lines), out + "/repeats")
+    repeats = spark.read.parquet(out + "/repeats")
+    again = repeats.select(F.explode("repeat_ids").alias("statement_id"))
+    replace_table(lines.join(again, "statement_id", "left_anti"), out + "/statements")
+    return repeats
+
+
+REPEATED_STATEMENTS_SQL = """
+SELECT min(statement_id) AS statement_id, customer, description, amount,
+       list(statement_id ORDER BY statement_id)[2:] AS repeat_ids,
+       CAST(sum(amount) - amount AS DECIMAL(28,2)) AS excess
+FROM statement_rows WHERE customer IS NOT NULL AND description IS NOT NULL AND amount IS NOT NULL
+GROUP BY customer, description, amount HAVING count(*) > 1
+"""
+
+
 def for_each_notify(spark: SparkSession, root: str, action=None) -> DataFrame:
     """Run ``action`` on every partition of the statements, on the executors.
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lading.operators.numbering import number_rows
 from lading.operators.relational import exclude_keys, subtract_rows
+from lading.session import job_dir
+from lading.sinks.tables import replace_table
 from lading.sources.tables import read_table
 
 DEFAULT_LISTED_IDS = [1, 2]
@@ -94,3 +96,43 @@ SELECT idt_user, nam_name FROM user_accounts a
 WHERE NOT EXISTS (SELECT 1 FROM user_replica r
                   WHERE r.idt_user IS NOT DISTINCT FROM a.idt_user AND r.nam_user IS NOT DISTINCT FROM a.nam_name)
 """
+
+
+def compare_stores(accounts: DataFrame, replica: DataFrame) -> DataFrame:
+    """Every id of either store with the ``action`` that makes the replica agree (null: none).
+
+    Ids whose account rows disagree about the name are a ``conflict`` and stay as they are.
+    """
+    names = accounts.where(F.col("idt_user").isNotNull()).select("idt_user", "nam_name").distinct()
+    truth = names.groupBy("idt_user").agg(F.max("nam_name").alias("nam_name"), F.count(F.lit(1)).alias("n_names"))
+    action = (F.when(F.col("n_names") > 1, "conflict").when(F.col("in_replica").isNull(), "insert")
+              .when(F.col("n_names").isNull(), "delete").when(~F.col("nam_user").eqNullSafe(F.col("nam_name")), "update"))
+    return (truth.join(replica.select("idt_user", "nam_user", F.lit(True).alias("in_replica")), "idt_user", "full")
+            .select("idt_user", action.alias("action"), "in_replica", F.col("nam_user").alias("old_name"),
+                    F.when(action.isin("insert", "update"), F.col("nam_name")).alias("new_name")))
+
+
+def repair_user_replica(spark: SparkSession, root: str) -> DataFrame:
+    """Work out the changes that make the replica agree with the relational store, write the
+    repaired replica, and return the changes and the ids left alone because they conflict."""
+    out = job_dir(spark, "repair_user_replica", root)
+    replace_table(compare_stores(read_table(spark, root, "user_accounts", ["idt_user", "nam_name"]),
+                                 read_table(spark, root, "user_replica")), out + "/compared")
+    compared = spark.read.parquet(out + "/compared")
+    changed = F.coalesce(F.col("action").isin("insert", "update"), F.lit(False))
+    kept = changed | (F.col("in_replica") & ~F.col("action").eqNullSafe("delete"))
+    replace_table(compared.where(kept).select(
+        "idt_user", F.when(changed, F.col("new_name")).otherwise(F.col("old_name")).alias("nam_user")), out + "/replica")
+    return compared.where(F.col("action").isNotNull()).select("idt_user", "action", "old_name", "new_name")
+
+
+REPAIR_USER_REPLICA_SQL = """
+WITH a AS (SELECT idt_user, max(nam_name) AS nam_name, count(*) AS n
+           FROM (SELECT DISTINCT idt_user, nam_name FROM user_accounts WHERE idt_user IS NOT NULL) GROUP BY idt_user),
+c AS (SELECT coalesce(a.idt_user, r.idt_user) AS idt_user, r.nam_user AS old_name, a.nam_name,
+             CASE WHEN a.n > 1 THEN 'conflict' WHEN r.idt_user IS NULL THEN 'insert' WHEN a.idt_user IS NULL THEN 'delete'
+                  WHEN r.nam_user IS DISTINCT FROM a.nam_name THEN 'update' END AS action
+      FROM a FULL JOIN user_replica r ON a.idt_user = r.idt_user)
+SELECT idt_user, action, old_name, CASE WHEN action IN ('insert', 'update') THEN nam_name END AS new_name
+FROM c WHERE action IS NOT NULL
+"""

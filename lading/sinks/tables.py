@@ -60,6 +60,20 @@ def write_bounded(df: DataFrame, path: str, writers: int) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def write_partitions(df: DataFrame, path: str, partitions: int, writers: int) -> DataFrame:
+    """Write rows evenly into ``partitions`` parts, at most ``writers`` of them at a time, and
+    report the rows found in each part (``partition_no`` from 0, ``n_rows``).
+
+    Rows are dealt out in turn, so frequent values make no part larger.
+    """
+    dealt = df.repartition(partitions).withColumn("partition_no", F.spark_partition_id())
+    replace_table(dealt.coalesce(writers), path, partition_by=["partition_no"])
+    spark = df.sparkSession
+    found = (spark.read.schema(dealt.schema).parquet(path).groupBy("partition_no").agg(F.count(F.lit(1)).alias("n")))
+    return (spark.range(partitions).select(F.col("id").cast("int").alias("partition_no")).join(found, "partition_no", "left")
+            .select("partition_no", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows")))
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", writers: int | None = None,
                batch_size: int = 1000, truncate: bool = False, properties: dict | None = None) -> None:
     """Write to a relational table: ``writers`` bounds concurrent connections, rows go in
