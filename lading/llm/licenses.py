@@ -71,14 +71,16 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     nothing, repeated rows match each, other columns are ignored.  ``texts`` is the list of
     known texts, small enough to be sent to every task.
     """
-    whole = F.col("text")
-    lines = F.split(whole, "\n")
-    unit = "struct<line_no:int,text:string>"
-    units = F.concat(F.array(F.struct(F.lit(None).cast("int").alias("line_no"), whole.alias("text")).cast(unit)),
-                     F.when(F.size(lines) > 1, F.transform(lines, lambda x, i: F.struct((i + 1).alias("line_no"), x.alias("text"))))
+    # Each line is brought to its form once; the form of the whole text is made of them.
+    forms = F.transform(F.split("text", "\n"), canonical)
+    whole = F.array_join(F.filter("forms", lambda form: form != ""), " ")
+    unit = "struct<line_no:int,form:string>"
+    units = F.concat(F.array(F.struct(F.lit(None).cast("int").alias("line_no"), whole.alias("form")).cast(unit)),
+                     F.when(F.size("forms") > 1, F.transform("forms", lambda x, i: F.struct((i + 1).alias("line_no"), x.alias("form"))))
                      .otherwise(F.array()).cast(f"array<{unit}>"))
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-            .select("id", F.inline(units)).withColumn("digest", F.sha1(canonical(F.col("text")).cast("binary"))))
+    rows = (docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .select("id", forms.alias("forms")).select("id", F.inline(units))
+            .withColumn("digest", F.sha1(F.col("form").cast("binary"))))
     return rows.join(F.broadcast(known_digests(docs.sparkSession, texts)), "digest").select(
         F.col("id").alias(id_col), "license_id", F.when(F.col("line_no").isNull(), "text").otherwise("line").alias("scope"),
         "line_no", "digest")
