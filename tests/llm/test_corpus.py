@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -200,6 +201,21 @@ def test_licenses_match_in_any_spelling(spark):
     assert got == {(0, "MIT", "text", None), (1, "MIT", "line", 2)}
 
 
+def test_full_licenses_match_under_titles_holders_and_other_line_breaks(spark):
+    full = {name: text for name, text in licenses.known_texts() if len(text) > 500}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0", "MIT", "ISC"} <= set(full)
+    owner, want, texts = "Copyright 2020 The Example Authors\nAll rights reserved.\n\n", [], []
+    for name, text in full.items():
+        for width in (60, 70, 76, 79):
+            paragraphs = re.split(r"\n\s*\n", text)
+            broken = [p if re.search(r"(?i)copyright \(c\)|copyright \[", p) else textwrap.fill(" ".join(p.split()), width) for p in paragraphs]
+            texts.append((f"{name} License\n\n" if name in ("MIT", "ISC") else "") + owner + "\n\n".join(broken))
+            want.append(name)
+    texts.append(full["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor"))
+    got = {r.doc_id: r.license_id for r in licenses.scan_licenses(table(spark, texts)).where("scope = 'text'").collect()}
+    assert [got.get(i) for i in range(len(texts))] == [*want, "BSD-3-Clause"]
+
+
 def test_pipeline_stages_chain_and_take_empty_tables(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(root + "/documents.parquet")
