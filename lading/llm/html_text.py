@@ -3,7 +3,8 @@
 Paragraphs give points for their length and commas to the elements around them, fewer the
 farther away and fewer the more of their text is links.  The element with most points is
 the article's container; it is kept with those of its siblings that read like text.  Menus,
-headers, footers, sidebars, notices, adverts, forms, scripts and comments never count.
+headers, footers, sidebars, notices, adverts, forms, scripts and comments never count; an element
+that only has the name of one, or is a form around the page, counts if it holds the article.
 """
 
 from __future__ import annotations
@@ -22,12 +23,16 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 # Elements whose content is no markup: it ends at their own end tag only.
 _RAW = frozenset("script style textarea title noscript template iframe svg math xmp noembed noframes".split())
 # Elements that stand for other things than an article's text.
-_OTHER = frozenset("nav header footer aside form button select dialog menu head".split())
+_OTHER = frozenset("nav header footer aside button select dialog menu head".split())
 # Words in an element's class, id or role that mark it as such.
 _OTHER_NAMES = frozenset("""
     ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
     copyright disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted
     related replies reply respond share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
+# Those that other people's texts go by, which can be longer than the article.
+_ANSWERS = frozenset("comment comments disqus related replies reply respond".split())
+# First parts of names that tell what an element has around or in it, not what it is.
+_HAS = frozenset("has with no without".split())
 _BLOCKS = frozenset("""
     address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3
     h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -35,45 +40,63 @@ _EMPTY = frozenset(("hr",))
 # Start tags that end an open element of these kinds, up to the list or table they are in.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SCOPES = frozenset(("ul", "ol", "dl", "table", "menu"))
+# Elements that hold an article whatever their names say.
+_WHOLE = frozenset("html body article main".split())
 _READS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "skipped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "skipped", "points", "chars", "linked", "doubt", "leads")
 
-    def __init__(self, tag: str, parent: _Node | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: _Node | None, skipped: bool, doubt: int = 0):
+        self.tag, self.parent, self.skipped, self.doubt, self.leads = tag, parent, skipped, doubt, False
         self.points = self.chars = self.linked = 0
 
 
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, one per line; empty if there is none."""
     blocks = _blocks(html)
-    nodes: dict[int, _Node] = {}
+    best, nodes = _score(blocks)
+    if any(n.doubt for n in nodes.values()):
+        while best and (barred := next((n for n in _upwards(best) if n.doubt == 2 and not n.leads), None)):
+            blocks = [b for b in blocks if not _within(b[0], {id(barred)})]
+            best, nodes = _score(blocks)
+        around = {id(n) for n in _upwards(best)}
+        others = {i for i, n in nodes.items() if n.doubt and i not in around}
+        blocks = [b for b in blocks if not _within(b[0], others)]
+        best, nodes = _score(blocks)
+    if not best:
+        return ""
+    around = next((n for n in _upwards(best) if n.tag == "article"), None)
+    kept = {id(around or best)}
+    if not around and best.parent:
+        kept |= {i for i, n in nodes.items() if n.parent is best.parent and 3 * n.linked < n.chars}
+    return "\n".join(text for node, text, _ in blocks if _within(node, kept))
+
+
+def _score(blocks: list[tuple[_Node, str, int]]) -> tuple[_Node | None, dict[int, _Node]]:
+    """The element with most points, if any has some, and all elements with text by their identity."""
+    nodes = {id(n): n for block in blocks for n in _upwards(block[0])}
+    for node in nodes.values():
+        node.points = node.chars = node.linked = 0
     for node, text, linked in blocks:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
         share, near = 1.0, node if node.tag not in _READS else node.parent
-        while node:
-            node.chars += len(text)
-            node.linked += linked
-            nodes[id(node)] = node
-            node = node.parent
+        for over in _upwards(node):
+            over.chars += len(text)
+            over.linked += linked
         while near and share > 0.1:
             near.points += points * share
             share /= 2
             near = near.parent
     scored = [n for n in nodes.values() if n.points > 0]
-    if not scored:
-        return ""
-    best = max(scored, key=lambda n: n.points * (1 - n.linked / n.chars))
-    around = best
-    while around and around.tag != "article":
-        around = around.parent
-    kept = {id(around or best)}
-    if not around and best.parent:
-        kept |= {i for i, n in nodes.items() if n.parent is best.parent and 3 * n.linked < n.chars
-                 and (n.tag in _READS or 5 * n.points >= best.points)}
-    return "\n".join(text for node, text, _ in blocks if _within(node, kept))
+    return max(scored, key=lambda n: n.points * (1 - n.linked / n.chars), default=None), nodes
+
+
+def _upwards(node: _Node | None) -> Iterator[_Node]:
+    while node:
+        yield node
+        node = node.parent
 
 
 def _within(node: _Node | None, kept: set[int]) -> bool:
@@ -139,15 +162,26 @@ def _blocks(html: str) -> list[tuple[_Node, str, int]]:
                         here = node.parent
                     node = node.parent
                 if tag not in _EMPTY:
-                    here = _Node(tag, here, here.skipped or _is_other(tag, found[3]))
+                    doubt = _doubt(tag, found[3])
+                    here = _Node(tag, here, here.skipped or tag in _OTHER, 0 if tag in _WHOLE else doubt)
+                    if tag in ("h1", "main") or tag == "article" and not doubt:
+                        for node in _upwards(here):
+                            node.leads = True
 
 
-def _is_other(tag: str, attributes: str) -> bool:
-    if tag in _OTHER:
-        return True
-    if tag in ("html", "body", "article", "main") or not attributes:
-        return False
-    return any(not _OTHER_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", name.lower())) for name in _NAMED.findall(attributes))
+def _doubt(tag: str, attributes: str) -> int:
+    """Whether an element looks like something other than article text.
+
+    0: no; 1: it may also be what the article is in; 2: only if it holds the page's heading or article.
+    """
+    doubt = int(tag == "form")
+    for names in _NAMED.findall(attributes) if attributes else ():
+        for name in names.strip("\"'").lower().split():
+            parts = [p for p in re.split(r"[^a-z0-9]+", name) if p]
+            if not _OTHER_NAMES.isdisjoint(parts):
+                own = parts[-1] in _OTHER_NAMES and parts[0] not in _HAS or not _ANSWERS.isdisjoint(parts)
+                doubt = max(doubt, 2 if own else 1)
+    return doubt
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", into: str = "text") -> DataFrame:

@@ -182,6 +182,18 @@ def test_main_text_keeps_the_article_only():
     assert html_text.main_text("<article><p>a<p>b</article><p>c") == "a\nb"
 
 
+def test_main_text_survives_names_and_forms_around_it_and_keeps_short_sections():
+    article = "<article><h1>Title</h1><p>One, two, three.</p></article>"
+    for around in ('<div class="content has-sidebar">', '<div class="page header-fixed">', "<form>", '<div class="modal">'):
+        end = "</form>" if around == "<form>" else "</div>"
+        page = f'<body>{around}{article}<div class="sidebar"><p>Other, things, here, and, there</p></div>{end}<p>Imprint</p></body>'
+        assert html_text.main_text(page) == "Title\nOne, two, three."
+    long = "<p>" + "Words, and more words, " * 20 + "</p>"
+    page = f"<body><div><h1>Title</h1></div><div>{long * 3}</div><div>The end.</div><div><a href=/>More</a></div><div class=comments>{long * 9}</div>"
+    lines = html_text.main_text(page).split("\n")
+    assert (lines[0], len(lines), lines[-1]) == ("Title", 5, "The end.")
+
+
 def test_leaks_are_found_whole_and_clean_texts_stay(spark, texts):
     items = [(i, " ".join(f"q{i}x{k} the" for k in range(15)) + f"\nanswer number {i}") for i in range(40)] + [(90, None), (91, " ")]
     planted = {len(texts) + k: i for k, i in enumerate(range(0, 40, 7))}
