@@ -29,15 +29,16 @@ def passing_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Near duplicates share 0.8 of their five-word shingles.  Of rows that repeat an id one
-    stays; rows without an id stay, since nothing tells them apart.
+    Near duplicates share 0.8 of their five-word shingles.  Rows are told apart by a key of
+    their own, so different texts that share an id, or have none, all stay.
     """
-    groups = jaccard_components(docs, width=5, percent=80)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    twice = groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti")
-    single = kept.join(twice, "doc_id", "left_anti")
-    return single.unionByName(kept.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    keyed = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = jaccard_components(keyed.select("_row", "text"), "_row", width=5, percent=80).select("_row", "component_id")
+    shared = groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1").select("component_id")
+    members = saved(groups.join(shared, "component_id").join(keyed.select("_row", "doc_id"), "_row"), "near-duplicates")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    others = members.select("_row").join(first, "_row", "left_anti")
+    return keyed.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

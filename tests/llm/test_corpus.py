@@ -228,6 +228,13 @@ def test_full_licenses_match_under_titles_holders_and_other_line_breaks(spark):
     assert [got.get(i) for i in range(len(texts))] == [*want, "BSD-3-Clause"]
 
 
+def test_texts_that_share_an_id_stay_unless_they_are_near_duplicates(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(7, a), (7, b), (3, a), (None, c), (None, c), (9, None), (9, "")]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(3, a), (7, b), (None, c), (9, None), (9, "")])
+
+
 def test_pipeline_stages_chain_and_take_empty_tables(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(root + "/documents.parquet")
