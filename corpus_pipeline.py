@@ -46,9 +46,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -
 
     Characters that a cut divides go too.  Documents of which nothing is left stay as empty texts.
     """
-    cut = remove_repeats(docs.select("*", F.col("text").alias("_text")).drop("text"), "_text")
-    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.col("n_removed") > 0, rest).otherwise(F.col("_text"))
+    cut = remove_repeats(docs.select("*", F.col("text").alias("_text")).drop("text"), "_text", whole_characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("_text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

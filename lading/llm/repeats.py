@@ -33,13 +33,14 @@ _KEY, _SPANS = "_repeats_key", "_repeats_spans"
 
 
 def remove_repeats(docs: DataFrame, text_col: str = "text", *, length: int = 400,
-                   index_stretches: int = INDEX_STRETCHES) -> DataFrame:
+                   index_stretches: int = INDEX_STRETCHES, whole_characters: bool = False) -> DataFrame:
     """``docs`` with the bytes that repeated passages cover taken out of each text.
 
     Adds ``kept`` (binary, the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``
     (maximal removed runs); columns of ``docs`` with these names are replaced.  All
     occurrences of a passage go, the first included.  A null text counts as empty; a text
     shorter than ``length`` stays whole; rows with equal texts repeat each other.
+    With ``whole_characters`` a character that a passage's end divides goes as a whole.
     """
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     docs = docs.drop(*added)
@@ -49,19 +50,31 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", *, length: int = 400
     n_bytes = F.octet_length(text).cast("long")
     spans = spans.select(F.col("key").alias(_KEY), F.struct("starts", "ends").alias(_SPANS))
     starts, ends = F.col(_SPANS)["starts"], F.col(_SPANS)["ends"]
+    data, first, last = text.cast("binary"), starts, ends
+    if whole_characters:
+        first, last = F.transform(starts, lambda at: _border(data, at, -1)), F.transform(ends, lambda at: _border(data, at, 1))
     return (docs.withColumn(_KEY, key).join(spans, _KEY, "left").drop(_KEY)
-            .withColumn("kept", _without(text.cast("binary"), starts, ends, n_bytes))
+            .withColumn("kept", _without(data, first, last, n_bytes))
             .withColumn("n_bytes", n_bytes)
             .withColumn("n_removed", n_bytes - F.octet_length("kept"))
             .withColumn("n_spans", F.when(starts.isNull(), 0).otherwise(F.size(starts)).cast("long")).drop(_SPANS))
 
 
+def _border(data: F.Column, at: F.Column, step: int) -> F.Column:
+    """The nearest place from ``at`` on, in steps of ``step``, where no UTF-8 character is divided."""
+    def divides(place: F.Column) -> F.Column:
+        return F.substring(data, (place + 1).cast("int"), F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+
+    return (F.when(~divides(at), at).when(~divides(at + step), at + step).when(~divides(at + 2 * step), at + 2 * step)
+            .otherwise(at + 3 * step))
+
+
 def _without(data: F.Column, starts: F.Column, ends: F.Column, size: F.Column) -> F.Column:
     """``data`` without the spans, joined again; unchanged where there are none."""
     begins = F.concat(F.array(F.lit(0).cast("long")), ends)
     stops = F.concat(starts, F.array(size))
     pieces = F.transform(F.arrays_zip(begins.alias("b"), stops.alias("e")),
-                         lambda x: F.substring(data, (x["b"] + 1).cast("int"), (x["e"] - x["b"]).cast("int")))
+                         lambda x: F.substring(data, (x["b"] + 1).cast("int"), F.greatest(x["e"] - x["b"], F.lit(0)).cast("int")))
     return F.when(starts.isNull(), data).otherwise(F.aggregate(pieces, F.lit(b""), lambda a, b: F.concat(a, b)))
 
 

@@ -235,6 +235,15 @@ def test_texts_that_share_an_id_stay_unless_they_are_near_duplicates(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([(3, a), (7, b), (None, c), (9, None), (9, "")])
 
 
+def test_cut_texts_keep_their_own_replacement_characters(spark):
+    # The damaged characters are made up for the test; "é" and "ĩ" share their last byte, "ü" and "ý" their first, so the passage ends inside them.
+    passage = "".join(chr(97 + i * i % 23) + str(i) for i in range(200))
+    rows = [(1, "a\ufffdb é" + passage + "ü c\ufffd"), (2, "x ĩ" + passage + "ļ y"), (3, "z è" + passage + "ý w")]
+    docs = spark.createDataFrame([(*x, 0) for x in rows], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: "a\ufffdb  c\ufffd", 2: "x ļ y", 3: "z è w"}
+
+
 def test_pipeline_stages_chain_and_take_empty_tables(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(root + "/documents.parquet")
