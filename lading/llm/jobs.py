@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lading.llm import archives, decontamination, html_text, jaccard_join, licenses, packing, quality, repeats, sharding, token_counts
+from lading.llm import archives, decontamination, html_text, jaccard_join, licenses, packing, quality, repeats, sharding, token_alignment, token_counts
 from lading.llm.common import saved
 from lading.session import run_dir
 from lading.sources.tables import read_table
@@ -83,3 +83,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a digest of what remains."""
     cut = repeats.remove_repeats(read_table(spark, root, "documents", ["doc_id", "text"]))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, rated over all documents."""
+    aligned = token_alignment.align_tokens(read_table(spark, root, "documents"), _tokenizer(BYTE_BPE, tokenizer_dir),
+                                           _tokenizer(PIECES, tokenizer_dir))
+    return token_alignment.rate_links(saved(aligned, "aligned-tokens")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -41,6 +41,7 @@ class TokenIds:
         import tiktoken
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.spelling = sorted(ranks, key=ranks.get)
         self._encode = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                          special_tokens={}).encode_ordinary
         self._gap = re.compile(r"\s \s").search
