@@ -24,6 +24,8 @@ from lading.llm.common import map_batches, saved
 
 # The byte-level BPE's rule for splitting text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Its special tokens: such a string in a text is one token, not spelt out.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # Distinct words whose ids a worker remembers before it starts anew.
 REMEMBERED_WORDS = 500_000
 PRICING_STEPS = 400
@@ -56,7 +58,11 @@ class TokenIds:
                 return found
         return Known()
 
-    def of(self, text: str) -> bytes:
+    def of(self, text: str, special: dict[str, int] | None = None) -> bytes:
+        """Ids of ``text``; strings of ``special`` tokens in it, if given, have their own id."""
+        for mark, token in (special or {}).items():
+            if mark in text:
+                return np.array([token], "<u4").tobytes().join(self.of(part, special) for part in text.split(mark))
         if self._gap(text):
             return np.array(self._encode(text), "<u4").tobytes()
         if len(self._known) > REMEMBERED_WORDS:
@@ -89,7 +95,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, *, id_col: str = "doc_id", te
         for batch in batches:
             rows, out = [], [[] for _ in range(6)]
             for row, text in enumerate(batch["text"].to_pylist()):
-                data = ids.of(text or "") + end
+                data = ids.of(text or "", SPECIAL_TOKENS) + end
                 total = len(data) // 4
                 stop = total % size or min(size, total)
                 start = piece = 0

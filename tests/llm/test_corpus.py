@@ -114,11 +114,13 @@ def test_a_failing_host_takes_its_good_texts_along(spark):
 def test_token_ids_and_counts_equal_the_tokenizers(texts):
     from tokenizers import Tokenizer, models
     folder = os.environ["TOKENIZER_DIR"]
-    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     ids = packing.tokenizer(os.path.join(folder, jobs.BYTE_BPE))
-    for text in [t for t in texts if t] + ["a   b", " a ", "\n a\n  b", "it's  'll x \t y <|endoftext|>", "a \nb  \n c  d", "　 é　 b"]:
-        assert np.frombuffer(ids.of(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    odd = ["a   b", " a ", "\n a\n  b", "it's  'll x \t y <|endoftext|>", "a \nb  \n c  d", "　 é　 b", "x <|endoftext|> y  <|endoftext|><|endoftext|>"]
+    for special in (packing.SPECIAL_TOKENS, None):
+        library.encode_special_tokens = special is None
+        for text in [t for t in texts if t] + odd:
+            assert np.frombuffer(ids.of(text, special), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
     vocabulary = token_counts.read_vocabulary(os.path.join(folder, jobs.PIECES))
     unigram = Tokenizer(models.Unigram([("\0", min(vocabulary.values())), *vocabulary.items()], 0, False))
     counter = token_counts.UnigramCounter(vocabulary)
