@@ -29,7 +29,7 @@ def fail_first_calls(record) -> None:
         raise HandlerError(f"call {record.call} failed")
 
 
-def _destination() -> Column:
+def destination() -> Column:
     return (F.when(F.col("on_exhausted") == "retry_topic", next_topic("topic"))
             .when(F.col("on_exhausted") == "dead_letter", dead_letter_topic("topic", F.col("dead_letter_suffix"))))
 
@@ -67,7 +67,7 @@ def consume_until_settled(records: DataFrame, policies: DataFrame, folder: str,
         # Keys and values are kept only where they are needed again.
         replace_table(called.withColumns({c: F.when(failed, F.col(c)) for c in ("key", "value")}), f"{folder}/calls/job={job}")
         calls = spark.read.schema(call_schema).parquet(f"{folder}/calls/job={job}")
-        sent = calls.where(exhausted).withColumn("next_topic", _destination()).where(F.col("next_topic").isNotNull())
+        sent = calls.where(exhausted).withColumn("next_topic", destination()).where(F.col("next_topic").isNotNull())
         replace_table(sent.drop("error"), f"{folder}/published/job={job}")
         published = spark.read.schema(CALL_SCHEMA + ", next_topic string").parquet(f"{folder}/published/job={job}")
         moved = (published.where(F.col("on_exhausted") == "retry_topic").drop("topic", *POLICY).withColumnRenamed("next_topic", "topic").join(rules, "topic")
@@ -80,7 +80,7 @@ def consume_until_settled(records: DataFrame, policies: DataFrame, folder: str,
             {c: F.col(c) + 1 for c in ("call", "topic_call")})
         job += 1
     ended = spark.read.schema(call_schema).parquet(f"{folder}/calls").where(~failed | exhausted)
-    target = F.when(failed, _destination())
+    target = F.when(failed, destination())
     consumed_next = broadcast_if_small(rules.select(F.col("topic").alias("target"), F.lit("retry_topic").alias("on_exhausted")))
     outcome = F.when(~failed, "processed").when(F.col("target").isNull(), "skipped").otherwise("parked")
     return (ended.withColumn("target", target).join(consumed_next, ["target", "on_exhausted"], "left_anti")

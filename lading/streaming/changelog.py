@@ -11,7 +11,8 @@ from lading.operators.numbering import join_group_values, number_rows
 from lading.session import run_dir
 from lading.sources.tables import table_path
 from lading.streaming.common import batch_sink, drain, latest_values, read_sink, stream_files
-from lading.streaming.messages import TEXT_TOPIC, once_per_record
+from lading.streaming.deliveries import once_per_record
+from lading.streaming.messages import TEXT_TOPIC
 
 
 def counting_sink(sink: str):

@@ -10,30 +10,18 @@ from lading.operators.messages import MESSAGE_SCHEMA, RECORD_ID, subscriptions
 from lading.operators.sizing import broadcast_if_small
 from lading.sources.tables import read_table, table_path
 from lading.session import run_dir
+from lading.streaming.deliveries import once_per_record
 from lading.streaming.common import as_batch_sink, batch_sink, drain, latest_values, read_sink, start, stream_files
 
 TEXT_TOPIC = "text-lines"
 STREAM_COUNTS_TOPIC = "word-counts"
 
 
-def once_per_record(stream: DataFrame, within: str | None = None) -> DataFrame:
-    """Drop copies of a record across the stream.
-
-    By default every record id seen is kept in state, which is exact for copies arriving
-    at any distance.  With ``within`` (for example ``"2 days"``) ids are kept only while
-    the producer time of their records is within that delay of the watermark, which
-    bounds the state for logs whose copies arrive close together.
-    """
-    if within:
-        return stream.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(RECORD_ID)
-    return stream.dropDuplicates(RECORD_ID)
-
-
 def running_counts_query(messages: DataFrame, sink):
     """Unbounded count of records per (topic, key); each micro-batch hands the updated
     counts to ``sink``: a changelog table path, or a ``foreachBatch`` function."""
-    counts = (once_per_record(messages).where(F.col("key").isNotNull())
-              .groupBy("topic", "key").count())
+    keyed = messages.where(F.col("key").isNotNull()).select(*RECORD_ID, "key")
+    counts = once_per_record(keyed).groupBy("topic", "key").count()
     return counts.writeStream.outputMode("update").foreachBatch(as_batch_sink(sink))
 
 
@@ -58,7 +46,7 @@ def word_count_query(messages: DataFrame, sink, topic: str = STREAM_COUNTS_TOPIC
     """Running word counts of a stream of text records, each update published as a
     record keyed by the word with the count as 8 big-endian bytes, to ``sink``: a topic
     archive path, or a ``foreachBatch`` function such as ``kafka_sink(servers)``."""
-    words = (once_per_record(messages).select(F.explode(tokens_by_word(utf8_text("value"))).alias("word")))
+    words = (once_per_record(messages.select(*RECORD_ID, "value")).select(F.explode(tokens_by_word(utf8_text("value"))).alias("word")))
     counts = words.groupBy("word").count()
     records = counts.select(F.lit(topic).alias("topic"), text_bytes("word").alias("key"),
                             long_bytes("count").alias("value"))
@@ -88,7 +76,7 @@ WHERE word <> '' GROUP BY word
 def atomic_publish_query(messages: DataFrame, table: str):
     """Publish each record once into a Parquet table through the file sink, whose commit
     log makes every micro-batch visible wholly or not at all."""
-    out = once_per_record(messages).select("topic", "partition", "offset", "key", "value")
+    out = once_per_record(messages.select(*RECORD_ID, "key", "value"))
     return out.writeStream.format("parquet").option("path", table).outputMode("append")
 
 
@@ -130,8 +118,8 @@ def from_latest(stream: DataFrame, ends: DataFrame) -> DataFrame:
 
 def subscriber_query(messages: DataFrame, topics: list[str], sink: str):
     """One subscribing group: every record of its topics, from the earliest offset."""
-    mine = once_per_record(messages.where(F.col("topic").isin(topics)))
-    return mine.select("topic", "partition", "offset").writeStream.foreachBatch(batch_sink(sink))
+    mine = once_per_record(messages.where(F.col("topic").isin(topics)).select(*RECORD_ID))
+    return mine.writeStream.foreachBatch(batch_sink(sink))
 
 
 def fan_out_subscribers(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:

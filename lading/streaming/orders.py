@@ -13,7 +13,7 @@ from lading.operators.messages import MESSAGE_SCHEMA
 from lading.session import run_dir, ship_package
 from lading.sources.tables import table_path
 from lading.streaming.common import batch_sink, drain, read_sink, stream_files
-from lading.streaming.messages import once_per_record
+from lading.streaming.deliveries import once_per_record
 
 ORDER_TOPIC = "ORDER_EVENT"
 EVENT_SCHEMA = "order_id bigint, status string, amount decimal(18,2)"
@@ -49,8 +49,10 @@ def parse_order(value: bytes | None) -> tuple[int, str, Decimal] | None:
 
 
 def parse_orders(values: pd.Series) -> pd.DataFrame:
-    rows = [parse_order(value) or (None, None, None) for value in values]
-    return pd.DataFrame(rows, columns=["order_id", "status", "amount"]).astype({"order_id": "Int64"})
+    ids, statuses, amounts = zip(*[parse_order(value) or (None, None, None) for value in [*values, None]])
+    # A column of large ids and nulls must not pass through floats.
+    event = pd.DataFrame({"order_id": pd.array(ids, dtype="Int64"), "status": statuses, "amount": amounts})
+    return event.iloc[:-1]
 
 
 def landing_query(messages: DataFrame, landed: str, rejected: str):
@@ -58,7 +60,7 @@ def landing_query(messages: DataFrame, landed: str, rejected: str):
     and value unchanged into ``rejected``.  A micro-batch that is repeated after a failure
     replaces its own rows in both tables."""
     event = F.pandas_udf(parse_orders, EVENT_SCHEMA)
-    parsed = once_per_record(messages.where(F.col("topic") == ORDER_TOPIC)).select(
+    parsed = once_per_record(messages.where(F.col("topic") == ORDER_TOPIC).drop("timestamp")).select(
         "partition", "offset", "key", "value", event("value").alias("event"))
     good = F.col("event.order_id").isNotNull()
 

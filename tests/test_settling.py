@@ -85,6 +85,7 @@ EVENTS = {
     b'{"orderId":1,"orderId":2,"status":"a","amount":0.100}': (2, "a", Decimal("0.10")),
     b'{"orderId":1,"status":"a","amount":9999999999999999.99}': (1, "a", Decimal("9999999999999999.99")),
     b'{"orderId":1,"status":"a","amount":10000000000000000}': None,
+    b'{"orderId":9007199254740993,"status":"a","amount":1}': (9007199254740993, "a", Decimal("1.00")),
     b'{"orderId":1,"status":"a","amount":0.125}': None,
     b'{"orderId":1,"status":"a","amount":"1"}': None,
     b'{"orderId":1,"status":"a","amount":NaN}': None,
