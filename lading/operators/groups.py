@@ -76,3 +76,49 @@ def through_groups(df: DataFrame, keys: list[str], order_by: list[str | Column],
     if not placed:
         df = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order_by)
     return df.mapInArrow(run, schema)
+
+
+# Distinct keys whose values a task merges before it hands them on.
+KEYS_TOGETHER = 100_000
+# Ways in which the partial values of a key are shared out before they meet.
+SHARES = 64
+
+
+def merge_by_key(df: DataFrame, keys: list[str], add: Callable, merge: Callable, kind: str, name: str = "merged") -> DataFrame:
+    """Merge the rows of each key with the caller's functions; one row per key, its value in ``name``.
+
+    ``add(value, row)`` takes a row into the value so far, which is None at first, and
+    ``merge(value, value)`` joins two values.  Both return a value of the Spark type ``kind``, and
+    rows and values come in any order.  Every task merges what it has read before anything
+    moves; the partial values of a key then meet in two rounds, so no task gets more than a
+    share of those of a frequent key.  Rows whose keys are null together are one key.
+    """
+    ship_package(df.sparkSession)
+    fields = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
+    places = [df.columns.index(k) for k in keys]
+    target = to_arrow_schema(DataType.fromDDL(f"{fields}, `{name}` {kind}"))
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def results() -> Iterator[tuple]:
+            held: dict[tuple, tuple] = {}
+            for row in _rows(batches):
+                key = tuple(row[i] for i in places)
+                same = tuple(map(_comparable, key))
+                held[same] = (*key, add(held[same][-1] if same in held else None, row))
+                if len(held) >= KEYS_TOGETHER:
+                    yield from held.values()
+                    held = {}
+            yield from held.values()
+        return _batches(results(), target)
+
+    def join(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+        row = next(rows)
+        value = row[-1]
+        for other in rows:
+            value = merge(value, other[-1])
+        yield *row[:len(keys)], value
+
+    partial = df.mapInArrow(first, f"{fields}, `{name}` {kind}")
+    share = F.pmod(F.spark_partition_id(), F.lit(SHARES)).alias("_share")
+    shared = through_groups(partial.select(*keys, share, name), [*keys, "_share"], [], join, f"{fields}, `{name}` {kind}")
+    return through_groups(shared, keys, [], join, f"{fields}, `{name}` {kind}")

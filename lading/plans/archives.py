@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lading.operators import messages as M
+from lading.operators.comparing import compare_ranges, differing_rows
 from lading.operators.sizing import broadcast_if_small
-from lading.session import job_dir, work_root
+from lading.session import job_dir, run_dir, work_root
 from lading.sinks.tables import replace_table
 from lading.sources.tables import read_table
 from lading.sources.topics import read_archive
@@ -108,3 +109,44 @@ UNION ALL
 SELECT key, value, topic, "partition", "offset", "timestamp", true FROM l
 WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.topic = l.topic AND e."partition" = l."partition" AND e."offset" = l."offset")
 """
+
+
+def compare_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Per partition, how many records two archives of the log share, and how many differ or
+    are in one of them only.
+
+    Offset ranges are compared by digest first; only records of ranges that differ are
+    matched one by one.  Changed records are written in both forms."""
+    sides = [read_table(spark, root, name) for name in ("topic_messages", "topic_messages_later")]
+    by = dict(groups=["topic", "partition"], key="offset", values=["key", "value", "timestamp"])
+    run = run_dir(spark, "compare_archives", root)
+    replace_table(compare_ranges(*sides, **by), run + "/ranges")
+    ranges = spark.read.parquet(run + "/ranges")
+    replace_table(differing_rows(*sides, ranges, **by), run + "/records")
+    records = spark.read.parquet(run + "/records")
+    changed = F.col("left").isNotNull() & F.col("right").isNotNull() & ~F.col("left").eqNullSafe(F.col("right"))
+    replace_table(records.where(changed).withColumnsRenamed({"left": "earlier", "right": "later"}), run + "/changed")
+
+    same, zero = F.col("left").eqNullSafe(F.col("right")), F.lit(0)
+    matched = records.select("topic", "partition", same.cast("int").alias("n_same"), changed.cast("int").alias("n_changed"),
+                             F.col("right").isNull().cast("int").alias("n_earlier_only"), F.col("left").isNull().cast("int").alias("n_later_only"))
+    whole = ranges.where("equal or n_left is null or n_right is null").select(
+        "topic", "partition", F.when(F.col("equal"), F.col("n_left")).otherwise(zero).alias("n_same"), zero.alias("n_changed"),
+        F.when(F.col("n_right").isNull(), F.col("n_left")).otherwise(zero).alias("n_earlier_only"),
+        F.when(F.col("n_left").isNull(), F.col("n_right")).otherwise(zero).alias("n_later_only"))
+    counts = ["n_same", "n_changed", "n_earlier_only", "n_later_only"]
+    return matched.unionByName(whole).groupBy("topic", "partition").agg(*[F.sum(c).alias(c) for c in counts])
+
+
+COMPARE_ARCHIVES_SQL = """
+WITH a AS (SELECT DISTINCT topic, "partition", "offset", key, value, timestamp FROM topic_messages),
+b AS (SELECT DISTINCT topic, "partition", "offset", key, value, timestamp FROM topic_messages_later),
+m AS (SELECT coalesce(a.topic, b.topic) AS topic, coalesce(a."partition", b."partition") AS "partition", a.topic IS NULL AS no_a,
+             b.topic IS NULL AS no_b, a.key IS NOT DISTINCT FROM b.key AND a.value IS NOT DISTINCT FROM b.value
+             AND a.timestamp IS NOT DISTINCT FROM b.timestamp AS same
+      FROM a FULL JOIN b ON a.topic = b.topic AND a."partition" = b."partition" AND a."offset" = b."offset")
+SELECT topic, "partition", count(*) FILTER (WHERE same AND NOT no_a AND NOT no_b) AS n_same,
+       count(*) FILTER (WHERE NOT same AND NOT no_a AND NOT no_b) AS n_changed,
+       count(*) FILTER (WHERE no_b) AS n_earlier_only, count(*) FILTER (WHERE no_a) AS n_later_only
+FROM m GROUP BY topic, "partition"
+"""

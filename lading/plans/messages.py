@@ -3,10 +3,14 @@ partitioning and offsets, consumer positions, lag, replay and redelivery."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lading.functions.codec import hex_to_long, utf8_text
 from lading.operators import messages as M
+from lading.operators.balancing import share_keys
+from lading.operators.intervals import join_within
 from lading.operators.numbering import number_rows, running_max_before
 from lading.session import job_dir, run_dir
 from lading.sinks.tables import replace_table
@@ -335,3 +339,42 @@ l AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "parti
 SELECT group_id, topic, "partition", commit_id, committed_at, previous_offset, committed_offset
 FROM l WHERE committed_offset < previous_offset
 """
+
+
+def commits_after_failures(spark: SparkSession, root: str, within: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Each failed handler attempt with the commits made on its partition within an hour, and
+    whether they moved past the failed record."""
+    failed = read_table(spark, root, "handler_attempts").where("not ok").dropDuplicates(["attempt_id"])
+    commits = read_table(spark, root, "group_offsets").dropDuplicates(["commit_id"])
+    pairs = join_within(failed.select("attempt_id", "topic", "partition", "offset", "attempted_at"), commits,
+                        ["topic", "partition"], "attempted_at", "committed_at", within)
+    waited = F.unix_micros("committed_at") - F.unix_micros("attempted_at")
+    return pairs.select("attempt_id", "commit_id", "group_id", F.floor(waited / 1000).cast("bigint").alias("after_ms"),
+                        (F.col("committed_offset") > F.col("offset")).alias("passed"))
+
+
+COMMITS_AFTER_FAILURES_SQL = """
+SELECT a.attempt_id, c.commit_id, c.group_id,
+       CAST(floor((epoch_us(c.committed_at) - epoch_us(a.attempted_at)) / 1000) AS BIGINT) AS after_ms,
+       c.committed_offset > a."offset" AS passed
+FROM (SELECT DISTINCT ON (attempt_id) * FROM handler_attempts WHERE NOT ok) a
+JOIN (SELECT DISTINCT ON (commit_id) * FROM group_offsets) c
+  ON a.topic = c.topic AND a."partition" = c."partition"
+ AND c.committed_at BETWEEN a.attempted_at AND a.attempted_at + INTERVAL 1 HOUR
+"""
+
+
+def balanced_consumers(spark: SparkSession, root: str, consumers: int = 8) -> DataFrame:
+    """Share the keys of each topic among its consumers by their number of records.
+
+    Every keyed record is written under its topic and consumer in log order, range by range,
+    so a consumer with a hot key has several files instead of one slow task."""
+    keyed = M.distinct_records(read_table(spark, root, "topic_messages").where(F.col("key").isNotNull()))
+    run = run_dir(spark, "balanced_consumers", root)
+    replace_table(keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n_records")), run + "/counts")
+    replace_table(share_keys(spark.read.parquet(run + "/counts"), consumers), run + "/keys")
+    keys = spark.read.parquet(run + "/keys")
+    order = ["topic", "consumer", "partition", "offset"]
+    shared = keyed.join(keys.drop("n_records"), ["topic", "key"]).repartitionByRange(*order).sortWithinPartitions(*order)
+    replace_table(shared, run + "/records", partition_by=["topic", "consumer"])
+    return keys

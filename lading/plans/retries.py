@@ -337,3 +337,27 @@ def retry_chain_destinations(spark: SparkSession, root: str, max_hops: int = 10)
             F.when(live, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"))
     return state.select("topic", "path", F.col("hops").cast("int").alias("hops"),
                         F.element_at("path", -1).alias("final_topic"))
+
+
+def retry_topic_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Records waiting in each retry topic by full days of age, the newest record of the log being now.
+
+    A record waits until a try succeeds or its topic's policy allows no more tries."""
+    log = read_table(spark, root, "topic_messages", ["topic", "partition", "offset", "timestamp"])
+    now = log.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    limits = broadcast_if_small(read_table(spark, root, "topic_policies", ["topic", "max_tries"]))
+    retried = M.distinct_records(log.where(F.upper("topic").contains("_RETRY"))).join(limits, "topic", "left")
+    waiting = R.message_outcomes(retried, read_table(spark, root, "handler_attempts")).where(F.col("outcome") == R.PENDING)
+    age = F.floor((F.lit(now) - F.unix_micros("timestamp")) / 86_400_000_000).alias("age_days")
+    return waiting.groupBy("topic", age).agg(F.count(F.lit(1)).alias("n_records"))
+
+
+RETRY_TOPIC_BACKLOG_SQL = """
+WITH a AS (SELECT topic, "partition", "offset", bool_or(ok) AS done, count(DISTINCT attempt) AS n FROM handler_attempts GROUP BY ALL),
+m AS (SELECT DISTINCT topic, "partition", "offset", timestamp FROM topic_messages WHERE contains(upper(topic), '_RETRY'))
+SELECT m.topic, CAST(floor((epoch_us((SELECT max(timestamp) FROM topic_messages)) - epoch_us(m.timestamp)) / 86400000000) AS BIGINT) AS age_days,
+       count(*) AS n_records
+FROM m LEFT JOIN a USING (topic, "partition", "offset") LEFT JOIN topic_policies p USING (topic)
+WHERE NOT coalesce(a.done, false) AND NOT coalesce(coalesce(a.n, 0) >= p.max_tries, false)
+GROUP BY 1, 2
+"""

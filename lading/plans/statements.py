@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lading.operators.groups import through_groups
 from lading.operators.relational import nest, partition_sizes
 from lading.session import job_dir
 from lading.sinks.files import write_json_lines
@@ -120,3 +123,28 @@ def for_each_notify(spark: SparkSession, root: str, action=None) -> DataFrame:
     rows.foreachPartition(run)
     _log.info("for_each_notify handed %d rows to the action", handed.value)
     return partition_sizes(rows)
+
+
+def running_balance(customer: tuple, lines: Iterator[tuple]) -> Iterator[tuple]:
+    """The balance of one account after each of its lines."""
+    balance = Decimal("0.00")
+    for line_no, line in enumerate(lines, 1):
+        balance += line.amount or 0
+        yield line.statement_id, line.customer, line_no, balance
+
+
+def statement_balances(spark: SparkSession, root: str, follow: Callable = running_balance) -> DataFrame:
+    """Every statement line with its place in its account and the balance after it.
+
+    Accounts are gone through in booking order, lines without a time last.  ``follow`` gets
+    the customer and an iterator over the account's lines, which may have any length."""
+    lines = read_table(spark, root, "statement_rows", ["statement_id", "customer", "amount", "booked_at"])
+    return through_groups(lines, ["customer"], [F.col("booked_at").asc_nulls_last(), "statement_id"], follow,
+                          "statement_id bigint, customer string, line_no bigint, balance decimal(28,2)")
+
+
+STATEMENT_BALANCES_SQL = """
+SELECT statement_id, customer, row_number() OVER w AS line_no,
+       CAST(coalesce(sum(amount) OVER w, 0) AS DECIMAL(28,2)) AS balance
+FROM statement_rows WINDOW w AS (PARTITION BY customer ORDER BY booked_at NULLS LAST, statement_id)
+"""

@@ -285,3 +285,25 @@ t AS (SELECT * FROM t1 UNION ALL SELECT * FROM t2)
 SELECT CAST(t.student_id AS BIGINT) AS student_id, t.name AS student_name, CAST(k.school_id AS BIGINT) AS school_id,
        t.school_name
 FROM t JOIN k ON t.school_name = k.school_name"""])
+
+
+def contested_schools(spark: SparkSession, root: str) -> DataFrame:
+    """Students whose ok lines name several schools: the one a load keeps, and the others.
+
+    Lines are counted per student and school first, so many repeats of a line stay where they are."""
+    checked = classify_lines(read_table(spark, root, "enrolment_lines", ["line_id", "line"]))
+    named = checked.where(F.col("status") == OK).groupBy("name", "school_name").agg(
+        F.min("line_id").alias("first_line"), F.count(F.lit(1)).alias("n"))
+    schools = F.array_sort(F.collect_list("school_name"))
+    per_student = named.groupBy("name").agg(F.min_by("school_name", "first_line").alias("kept_school"), schools.alias("schools"),
+                                            F.sum("n").alias("n_lines")).where(F.size("schools") > 1)
+    return per_student.select(F.col("name").alias("student_name"), "kept_school",
+                              F.array_remove("schools", F.col("kept_school")).alias("other_schools"), "n_lines")
+
+
+CONTESTED_SCHOOLS_SQL = f"""
+WITH o AS (SELECT * FROM ({VALIDATE_ENROLMENT_LINES_SQL}) WHERE status = 'ok'),
+g AS (SELECT name, arg_min(school_name, line_id) AS kept, list(DISTINCT school_name) AS schools, count(*) AS n FROM o GROUP BY name)
+SELECT name AS student_name, kept AS kept_school, list_sort(list_filter(schools, lambda s: s <> kept)) AS other_schools, n AS n_lines
+FROM g WHERE len(schools) > 1
+"""
