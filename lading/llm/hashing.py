@@ -59,12 +59,13 @@ class Spans:
         return mix(raw + (end - start).astype(np.uint64))
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words of adjacent texts, and each text's first word.
 
-    Words are runs without ASCII white space; none crosses from one text into the next.
+    Words are runs without ASCII white space, or without the bytes set in ``between``; none
+    crosses from one text into the next.
     """
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
