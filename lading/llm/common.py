@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 from lading.session import run_dir, ship_package
 
 # Bytes of text that the vectorised scans treat at once; a longer text is treated alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

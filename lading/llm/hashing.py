@@ -30,20 +30,27 @@ LOWERED_VALUES = BYTE_VALUES[_LOWERED]
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+# Powers that a process keeps; those for longer texts are made anew and let go.
+_KEPT_POWERS = 1 << 19
 _powers: list[np.ndarray] = []
 
 
-def _scales(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0..n of the base and of its inverse; kept by the process and grown on demand."""
-    if not _powers or len(_powers[0]) <= n:
-        size = max(n + 1, 1 << 21)
-        made = []
-        for base in (_BASE, _UNDO):
-            p = np.full(size, base, np.uint64)
-            p[0] = 1
-            made.append(np.multiply.accumulate(p))
-        _powers[:] = made
-    return _powers[0], _powers[1]
+def _made_scales(size: int) -> list[np.ndarray]:
+    made = []
+    for base in (_BASE, _UNDO):
+        p = np.full(size, base, np.uint64)
+        p[0] = 1
+        made.append(np.multiply.accumulate(p))
+    return made
+
+
+def _scales(n: int) -> list[np.ndarray]:
+    """Powers 0..n, or more, of the base and of its inverse."""
+    if n >= _KEPT_POWERS:
+        return _made_scales(n + 1)
+    if not _powers:
+        _powers[:] = _made_scales(_KEPT_POWERS)
+    return _powers
 
 
 class Spans:

@@ -35,9 +35,11 @@ from lading.llm.hashing import mix, shingle_sets
 # share that linked sets may differ in.  Larger finds lone sets better and moves more.
 EXTRA_PREFIX = 15
 # Shingles that one task joins at once.
-REGION_SHINGLES = 2_000_000
+REGION_SHINGLES = 1_000_000
 # Counters that estimate how common shingles are: 4 MB however large the corpus.
 RARITY_SLOTS = 1 << 20
+# Shingle hashes, on average, of a range that is compared at once.
+RANGE_HASHES = 500_000
 _RARITY_PARTS = 16
 # Pivots of a region whose distances to all members are kept for the windows.
 _KEPT_DISTANCES = 4
@@ -127,7 +129,8 @@ def _sets_with_company(texts: DataFrame, sized: DataFrame, width: int, percent:
     """
     differ = 100 - percent
     share = min(100, differ + EXTRA_PREFIX)
-    ranges = shuffle_width(texts)
+    hashes = (sized.agg(F.sum("n_shingles")).first()[0] or 0) * share // 100
+    ranges = max(shuffle_width(texts), hashes // RANGE_HASHES + 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each range of hashes gets one row per batch: shingles with their owners."""
@@ -171,7 +174,7 @@ def _sets_with_company(texts: DataFrame, sized: DataFrame, width: int, percent:
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts, pa.int64())], ["key", "shared"])
 
     packed = map_batches(texts.select("text"), pack, "range int, hashes binary, owners binary")
-    packed = packed.repartition(ranges, "range").sortWithinPartitions("range")
+    packed = packed.repartition(shuffle_width(texts), "range").sortWithinPartitions("range")
     counts = map_batches(packed, shared, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
     sizes = sized.where("key IS NOT NULL").groupBy("key").agg(F.max("n_shingles").alias("n"))
     enough = F.col("shared") * 10000 > F.col("n") * (percent * (share - differ))

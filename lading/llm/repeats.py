@@ -257,7 +257,7 @@ def _matches(stretches: DataFrame, length: int) -> DataFrame:
 
 
 # Text that one index covers at least, if there is as much; whole shelves only.
-_INDEX_BYTES = 2_000_000
+_INDEX_BYTES = 500_000
 
 
 def _by_shelf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
