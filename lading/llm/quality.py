@@ -14,6 +14,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from lading.llm.common import saved
+from lading.operators.sizing import broadcast_if_small
+
 SYMBOLS = "[#*$%&|<>]+"
 WINDOW = 5
 # Share of failing texts, after shrinking, from which a host is rejected.
@@ -100,7 +103,7 @@ def apply_host_rules(measured: DataFrame, host_col: str = "source", host_limit:
     Texts without a host form one host.  The input is read twice, so save it first if
     measuring it again would cost more.
     """
-    rejected = host_rates(measured, host_col).where(F.col("rate") >= host_limit).select(
-        F.col("host").alias("_host"), F.lit(True).alias("_rejected"))
-    return (measured.join(rejected, F.col(host_col).eqNullSafe(F.col("_host")), "left")
+    rejected = saved(host_rates(measured, host_col).where(F.col("rate") >= host_limit).select(
+        F.col("host").alias("_host"), F.lit(True).alias("_rejected")), "rejected-hosts")
+    return (measured.join(broadcast_if_small(rejected), F.col(host_col).eqNullSafe(F.col("_host")), "left")
             .withColumn("kept", ~F.col("base_failed") & F.col("_rejected").isNull()).drop("_host", "_rejected"))
