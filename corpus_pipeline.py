@@ -18,12 +18,17 @@ from lading.llm.jobs import BYTE_BPE
 from lading.llm.packing import pack_texts
 from lading.llm.quality import apply_host_rules, measure
 from lading.llm.repeats import remove_repeats
+from lading.operators.sizing import broadcast_if_small
 from lading.sources.tables import read_table
 
 
 def passing_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the quality rules, as do their sources."""
-    return apply_host_rules(saved(measure(docs), "quality")).where("kept").select(*docs.columns)
+    """Documents that pass the quality rules, as do their sources.
+
+    Texts are measured once for their sources and again for themselves, as a copy of all
+    texts with their measures would take more room than that takes time.
+    """
+    return apply_host_rules(measure(docs)).where("kept").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,7 +43,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     members = saved(groups.join(shared, "component_id").join(keyed.select("_row", "doc_id"), "_row"), "near-duplicates")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
     others = members.select("_row").join(first, "_row", "left_anti")
-    return keyed.join(others, "_row", "left_anti").select(*docs.columns)
+    # Up to this many row numbers go to the texts; more meet them in a shuffle.
+    return keyed.join(broadcast_if_small(others, 2_000_000), "_row", "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
