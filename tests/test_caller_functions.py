@@ -131,6 +131,14 @@ def test_ingest_fetches_new_pages_only_and_repeats_failed_ones(spark, scratch):
     assert [len(open(f"{scratch}/fetched-{page}").read()) for page in (1, 2)] == [1, 1]
 
 
+def test_tasks_of_an_ingest_do_not_grow_with_its_pages(spark, scratch):
+    ingest_pages(spark, lambda page: [(f"p{page}", None), ("", math.nan)][:page % 3], lambda: 30_001, scratch + "/records", scratch + "/checkpoint", 1)
+    found = spark.read.parquet(scratch + "/records")
+    assert found.count() == 30_001 and found.select("page").distinct().agg(F.max("page")).first()[0] == 30_001 - 30_001 % 3 + 1
+    assert found.where("value IS NULL").count() == 20_001 and found.where("isnan(value)").count() == 10_000
+    assert len([name for name in os.listdir(scratch + "/records") if name.endswith(".parquet")]) <= 4 * spark.sparkContext.defaultParallelism
+
+
 class BreaksDown(ListedFiles):
     def stage(self, run, batches):
         from pyspark import TaskContext
