@@ -234,3 +234,20 @@ def test_word_counts_to_a_batch_function(spark, data_dir, scratch):
     drain(MS.word_count_query(stream, publish), f"{scratch}/ck")
     from lading.streaming.messages import streaming_word_count
     assert seen == {r.word: r["count"] for r in streaming_word_count(spark, root).collect()}
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, scratch):
+    # Text files made up for the test, each in a folder of its own.
+    for n in range(60):
+        os.makedirs(f"{scratch}/inbox/file_name=f{n}")
+        with open(f"{scratch}/inbox/file_name=f{n}/lines.txt", "w") as out:
+            out.write(f"word w{n}\n")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "folders")
+    lines = FS.stream_dropped_lines(spark, scratch + "/inbox")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(stage) for job in status.getJobIdsForGroup("listing") for stage in status.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 4 * context.defaultParallelism
+    drain(FS.file_word_count_query(lines, scratch + "/counts"), scratch + "/checkpoint")
+    assert dict(FS.final_word_counts(spark, scratch + "/counts").collect()) == {"word": 60} | {f"w{n}": 1 for n in range(60)}
