@@ -6,6 +6,7 @@ import time
 from collections import namedtuple
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -22,7 +23,7 @@ from lading.streaming.deliveries import OffsetSet, by_block
 MAX_POLICIES = 100_000
 
 Record = namedtuple("Record", "topic source_topic partition offset key value call")
-WAITING = "key binary, value binary, topic string, call bigint, topic_call bigint, tried_at bigint, due_ms bigint"
+WAITING = "offset bigint, key binary, value binary, topic string, call bigint, topic_call bigint, tried_at bigint, due_ms bigint"
 # kind: "settled", "published" (a record sent to its next topic) or "waiting" (its first failure).
 EVENT_SCHEMA = ("kind string, topic string, partition int, offset bigint, outcome string, n_tries bigint, "
                 "settled_at timestamp, next_topic string, key binary, value binary")
@@ -41,33 +42,47 @@ class TimedRetries(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
         self._seen = OffsetSet(handle, "seen")
-        self._waiting = handle.getMapState("waiting", "offset bigint", WAITING)
+        self._waiting = handle.getListState("waiting", WAITING)
 
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         self._seen.load()
         now = timerValues.getCurrentProcessingTimeInMs()
-        for row in rows:
-            if self._seen.add(row["offset"]):
-                first = (row["key"], row["value"], row["topic"], 0, 0, row["tried_at"], 0)
-                yield from self._try(key, row["offset"], first, now)
+        for frame in rows:
+            columns = [frame[name].tolist() for name in ("offset", "key", "value", "topic", "tried_at")]
+            fresh = [(offset, held, value, topic, 0, 0, at, 0) for offset, held, value, topic, at in zip(*columns) if self._seen.add(offset)]
+            events, again = self._try_all(key, fresh, now)
+            if again:
+                self._waiting.appendList(again)
+            yield events
         self._seen.save()
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        expired = expiredTimerInfo.getExpiryTimeInMs()
-        due = [(offset[0], tuple(waiting)) for offset, waiting in self._waiting.iterator() if waiting[-1] <= expired]
-        for offset, waiting in sorted(due, key=lambda found: found[0]):
-            yield from self._try(key, offset, waiting, timerValues.getCurrentProcessingTimeInMs())
-
-    def _try(self, key, offset: int, waiting: tuple, now: int) -> Iterator[Row]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        now = timerValues.getCurrentProcessingTimeInMs()
+        waiting = [tuple(record) for record in self._waiting.get()] if self._waiting.exists() else []
+        due = sorted((record for record in waiting if record[-1] <= now), key=lambda record: record[0])
+        # Another timer of the same micro-batch may have woken them all.
+        if due:
+            events, again = self._try_all(key, due, now)
+            left = [record for record in waiting if record[-1] > now] + again
+            if left:
+                self._waiting.put(left)
+            else:
+                self._waiting.clear()
+            yield events
+
+    def _try_all(self, key, records: list[tuple], now: int) -> tuple[pd.DataFrame, list[tuple]]:
+        """What happens to the records, and those that have to wait, with their timers set."""
+        events, again = [], []
+        for record in records:
+            self._try(key, record, now, events, again)
+        for due in {record[-1] for record in again}:
+            self._handle.registerTimer(due)
+        return pd.DataFrame(events, columns=_EVENT, dtype=object), again
+
+    def _try(self, key, record: tuple, now: int, events: list[tuple], again: list[tuple]) -> None:
         """Call the handler until the record settles or has to wait."""
         source, partition, _ = key
-        held, value, topic, call, topic_call, at, due = waiting
-
-        def event(kind: str, outcome: str | None = None, next_topic: str | None = None) -> Row:
-            settled = kind == "settled"
-            sent = (held, value) if kind == "published" else (None, None)
-            return Row(*_EVENT)(kind, source, partition, offset, outcome, call, at if settled else None, next_topic, *sent)
-
+        offset, held, value, topic, call, topic_call, at, due = record
         while True:
             call, topic_call, policy = call + 1, topic_call + 1, self._policies[topic]
             outcome = None
@@ -77,23 +92,20 @@ class TimedRetries(StatefulProcessor):
             except Exception:
                 if topic_call < policy.max_tries:
                     if not due:
-                        yield event("waiting")
+                        events.append(("waiting", source, partition, offset, None, call, None, None, None, None))
                     due = now + max(1, round(policy.delay_ms / self._speed))
-                    self._waiting.updateValue((offset,), (held, value, topic, call, topic_call, at + 1000 * policy.delay_ms, due))
-                    self._handle.registerTimer(due)
+                    again.append((offset, held, value, topic, call, topic_call, at + 1000 * policy.delay_ms, due))
                     return
                 if policy.target is None:
                     outcome = "skipped"
                 else:
-                    yield event("published", next_topic=policy.target)
+                    events.append(("published", source, partition, offset, None, call, None, policy.target, held, value))
                     if policy.on_exhausted == "retry_topic" and policy.target in self._policies:
                         topic, topic_call = policy.target, 0
                     else:
                         outcome = "parked"
             if outcome:
-                if due:
-                    self._waiting.removeKey((offset,))
-                yield event("settled", outcome)
+                events.append(("settled", source, partition, offset, outcome, call, at, None, None, None))
                 return
 
     def close(self) -> None:
@@ -119,7 +131,7 @@ def timed_retries_query(messages: DataFrame, policies: DataFrame, sink: str, han
     consumed = messages.join(F.broadcast(active_policies(policies).where(~is_dead_letter("topic")).select("topic")), "topic", "left_semi")
     processor = TimedRetries(handler, {rule.topic: rule for rule in rules}, speed)
     # Times go through Python as microseconds, free of any time zone.
-    events = by_block(consumed.withColumn("tried_at", F.unix_micros("timestamp"))).transformWithState(
+    events = by_block(consumed.withColumn("tried_at", F.unix_micros("timestamp"))).transformWithStateInPandas(
         processor, EVENT_SCHEMA.replace("settled_at timestamp", "settled_at bigint"), "Append", "ProcessingTime").withColumn(
         "settled_at", F.timestamp_micros("settled_at"))
     return events.writeStream.outputMode("append").format("parquet").option("path", sink).partitionBy("kind")
@@ -142,7 +154,9 @@ def run_until_settled(writer, sink: str, checkpoint: str, poll: str = "200 milli
             if progress and progress.numInputRows == 0 and progress.batchId != idle:
                 idle = progress.batchId
                 again = read_events(spark, sink, "waiting").select("topic", "partition", "offset")
-                if again.join(read_events(spark, sink, "settled"), ["topic", "partition", "offset"], "left_anti").isEmpty():
+                # Who waited was tried more than once; most records settle at their first try.
+                retried = read_events(spark, sink, "settled").where("n_tries > 1")
+                if again.join(retried, ["topic", "partition", "offset"], "left_anti").isEmpty():
                     return
             time.sleep(0.1)
         raise query.exception()

@@ -3,8 +3,10 @@
 import os
 import time
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
-from pyspark.sql import functions as F
+import pandas as pd
+from pyspark.sql import Row, functions as F
 
 from lading.operators.messages import MESSAGE_SCHEMA
 from lading.sources.tables import read_table
@@ -81,6 +83,72 @@ def test_waiting_records_survive_a_restart(spark, scratch):
     assert sorted((r.topic, r.next_topic, r.key, r.value) for r in sent) == [("slow", "slow_DLQ", b"k", b"bad"), ("slow", "slow_RETRY", b"k", b"bad")]
 
 
+class _Handle:
+    """Stands in for the state of one block and counts what is asked of it."""
+
+    def __init__(self):
+        self.calls, self.timers, self.held = 0, set(), {}
+
+    def getValueState(self, name, schema):
+        return _State(self, name)
+
+    getListState = getValueState
+
+    def registerTimer(self, due):
+        self.calls += 1
+        self.timers.add(due)
+
+
+class _State:
+    def __init__(self, handle, name):
+        self._handle, self._name = handle, name
+
+    def _called(self, value=None):
+        self._handle.calls += 1
+        if value is not None:
+            self._handle.held[self._name] = value
+        return self._handle.held.get(self._name)
+
+    def exists(self):
+        return bool(self._called())
+
+    def get(self):
+        return self._called()
+
+    def update(self, value):
+        self._called(value)
+
+    def put(self, values):
+        self._called(list(values))
+
+    def appendList(self, values):
+        self._called(self._handle.held.get(self._name, []) + list(values))
+
+    def clear(self):
+        self._called([])
+
+
+def test_state_is_asked_once_for_all_records_of_a_block():
+    rule = Row(topic="T", max_tries=2, delay_ms=500, on_exhausted="skip", target=None)
+
+    def handler(record):
+        if record.call == 1:
+            raise ValueError("first call")
+
+    def clock(now):
+        return SimpleNamespace(getCurrentProcessingTimeInMs=lambda: now)
+
+    handle, block = _Handle(), T.TimedRetries(handler, {"T": rule}, 1.0)
+    block.init(handle)
+    rows = pd.DataFrame({"topic": "T", "partition": 0, "offset": range(1000), "key": b"k", "value": b"v", "tried_at": 7})
+    events = pd.concat(block.handleInputRows(("T", 0, 0), iter([rows, rows]), clock(1000)))
+    assert events["kind"].tolist() == ["waiting"] * 1000 and handle.timers == {1500} and handle.calls < 10
+    expired = SimpleNamespace(getExpiryTimeInMs=lambda: 1500)
+    events = pd.concat(block.handleExpiredTimer(("T", 0, 0), clock(1501), expired))
+    assert events[["kind", "outcome", "n_tries", "settled_at"]].drop_duplicates().values.tolist() == [["settled", "processed", 2, 500_007]]
+    assert events["offset"].tolist() == list(range(1000)) and handle.held["waiting"] == [] and handle.calls < 20
+
+
 def test_delivery_counts_equal_sql(spark, data_dir):
     for name in ("sf0.001", "odd"):
         root = os.path.join(data_dir, name)
