@@ -11,11 +11,12 @@ import textwrap
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lading.llm import archives, decontamination, html_text, jobs, licenses, packing, quality, repeats, sharding, token_counts
+from lading.llm import archives, decontamination, html_text, jaccard_join, jobs, licenses, packing, quality, repeats, sharding, token_counts
 from lading.llm.components import component_labels
 from lading.llm.jaccard_join import jaccard_components
 
@@ -62,6 +63,29 @@ def test_jaccard_components_equal_all_pairs(spark, texts, region_shingles):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_hashes_are_handed_on_in_portions(monkeypatch):
+    texts = pa.array([" ".join(f"w{i * 7 + j}" for j in range(200)) for i in range(60)] + [None, ""])
+
+    def found():
+        rows = [row for batch in jaccard_join._smallest_hashes(texts, 4, 35, 8) for row in batch.to_pylist()]
+        pairs = [(row["range"], *pair) for row in rows for pair in zip(np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["owners"], np.int64))]
+        return sorted(pairs), [sum(len(x) for x in batch["hashes"].to_pylist()) for batch in jaccard_join._smallest_hashes(texts, 4, 35, 8)]
+
+    whole, sizes = found()
+    assert len(sizes) == 1 and len(whole) == 60 * 69
+    monkeypatch.setattr(jaccard_join, "PORTION_BYTES", 5000)
+    parts, portions = found()
+    assert parts == whole and len(portions) > 10 and max(portions) < sizes[0] / 10
+
+
+def test_words_are_forgotten_after_packing():
+    ids = packing.TokenIds(os.path.join(os.environ["TOKENIZER_DIR"], jobs.BYTE_BPE))
+    before = ids.of("some words to remember")
+    assert ids._known
+    ids.forget()
+    assert not ids._known and ids.of("some words to remember") == before
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     assert {tuple(r) for r in component_labels(links).collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
