@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lading.llm import archives, decontamination, html_text, jaccard_join, jobs, licenses, packing, quality, repeats, sharding, token_counts
+from lading.llm import archives, common, decontamination, html_text, jaccard_join, jobs, licenses, packing, quality, repeats, sharding, token_counts
 from lading.llm.components import component_labels
 from lading.llm.jaccard_join import jaccard_components
 
@@ -86,6 +86,29 @@ def test_words_are_forgotten_after_packing():
     assert not ids._known and ids.of("some words to remember") == before
 
 
+def test_packing_encodes_portions_without_remembering_words(monkeypatch):
+    ids = packing.TokenIds(os.path.join(os.environ["TOKENIZER_DIR"], jobs.BYTE_BPE))
+    for text in ("some  words to <|endoftext|> encode", " a b\n c ", ""):
+        whole = ids.of(text, packing.SPECIAL_TOKENS, remember=False)
+        assert not ids._known and whole == ids.of(text, packing.SPECIAL_TOKENS)
+        ids.forget()
+    batch = pa.RecordBatch.from_pydict({"id": list(range(50)), "text": ["x" * 100] * 48 + [None, "y" * 900]})
+    monkeypatch.setattr(common, "PORTION_BYTES", 500)
+    parts = list(common.portions([batch], "text"))
+    assert pa.Table.from_batches(parts).combine_chunks().to_pylist() == batch.to_pylist()
+    assert max(sum(len(t or "") for t in part["text"].to_pylist()) for part in parts[:-1]) <= 500
+
+
+def test_batches_of_long_texts_are_bounded_in_bytes(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    docs = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("made up "), 1000).alias("text"))
+    got = common.map_batches(docs, sizes, "n long, size long").collect()
+    assert sum(r.n for r in got) == 3000 and max(r.size for r in got) < 4_000_000
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     assert {tuple(r) for r in component_labels(links).collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
