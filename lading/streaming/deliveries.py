Record de-duplication (fan_out_subscribers): pass record ids through Python as tables

Symptom: fan_out_subscribers took 2,728 CPU seconds per GB of input, nearly all of it in Python workers.
Evidence: the step that drops repeated records took 2,431 Python seconds a GB; Spark turned every value of every row into a Python object and back, one at a time.
Fix: streams of record ids alone now reach that step as pandas tables, with the same bitmap per block of offsets; others still go row by row. A checkpoint begun by the old step is refused at restart, so such a query needs a new one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1446 -> 683 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 49 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6744 -> 2800 s, shuffle 1.61 -> 1.61 GB, spill 0.61 -> 0.61 GB, read 1.20 -> 1.20 GB, longest task 194 -> 60 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 1407 -> 710 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 48 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -59,6 +60,20 @@ class FirstDeliveries(StatefulProcessor):
         pass
 
 
+class FirstDeliveriesByTable(FirstDeliveries):
+    """The same for rows that come as pandas tables, with the same state."""
+
+    def __init__(self, columns: list[str]):
+        self._columns = columns
+
+    def handleInputRows(self, key, tables: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        self._seen.load()
+        for table in tables:
+            new = [self._seen.add(offset) for offset in table["offset"]]
+            yield table.loc[new, self._columns]
+        self._seen.save()
+
+
 def by_block(stream: DataFrame):
     """A stream of records grouped by topic, partition and block of offsets."""
     ship_package(stream.sparkSession)
@@ -68,13 +83,16 @@ def by_block(stream: DataFrame):
 def once_per_record(stream: DataFrame, within: str | None = None) -> DataFrame:
     """Drop copies of a record across the stream, at any distance from the first.
 
-    Select the columns that are needed before: rows pass through Python whole.  With
-    ``within`` (for example ``"2 days"``) copies are only looked for while the producer time
-    of their record is within that delay of the watermark, and no state is kept for longer.
+    Select the columns that are needed before: rows pass through Python whole.  Record ids alone
+    pass as tables, which takes much less time than row by row.  With ``within`` (for example
+    ``"2 days"``) copies are only looked for while the producer time of their record is within
+    that delay of the watermark, and no state is kept for longer.
     """
     if within:
         return stream.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(RECORD_ID)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema)
+    if set(stream.columns) <= set(RECORD_ID):
+        return by_block(stream).transformWithStateInPandas(FirstDeliveriesByTable(stream.columns), schema, "Append", "None")
     return by_block(stream).transformWithState(FirstDeliveries(), schema + ", _block bigint", "Append", "None").drop("_block")
 
 

@@ -170,3 +170,14 @@ def test_copies_are_recognised_after_any_time(spark, scratch):
     assert got == [sorted({o for delivered in offsets[:n] for o in delivered}) for n in (1, 2, 3)]
     counts = deliveries.completeness_so_far(spark, scratch + "/blocks").where(F.col("partition") == 0).first()
     assert (counts.n_records, counts.n_redelivered, counts.n_missing) == (8, 6, 70_001 - 8)
+
+
+def test_record_ids_pass_as_tables(spark, scratch):
+    waves = [[("T", 0, 1), ("T", 0, 1), ("T", 0, 1024), ("U", 0, 1), (None, 0, 1), (None, 0, 1)], [("T", 0, 1), ("T", 1, 1), ("U", 0, 1)], [("T", 0, 2)]]
+    for wave in waves:  # a restart for each
+        spark.createDataFrame([(None, None, *record, START) for record in wave], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(scratch + "/log")
+        once = deliveries.once_per_record(stream_files(spark, scratch + "/log", MESSAGE_SCHEMA).select("offset", "topic", "partition"))
+        assert "python_row" not in once._jdf.queryExecution().analyzed().toString()
+        drain(once.writeStream.format("parquet").option("path", scratch + "/once"), scratch + "/checkpoint")
+    got = [(r.topic, r.partition, r.offset) for r in spark.read.parquet(scratch + "/once").collect()]
+    assert sorted(got, key=repr) == sorted({record for wave in waves for record in wave}, key=repr)
