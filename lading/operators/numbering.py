Numbering of rows (word_count_changelog): shuffle word occurrences once where none can tie

Symptom: word_count_changelog wrote 287 MB and read 358 MB of shuffle on 0.03 GB of input.
Evidence: before numbering, every word occurrence was grouped with its equals to tell ties apart (71 MB), and both numbering steps then shuffled a hash for each row; record, offset and position already name one occurrence.
Fix: number_rows and publish_archive take unique=True, a promise that no two rows tie, and then skip the grouping and the hash. Only the changelog sets it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1036 -> 842 s, shuffle 2.87 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 478 -> 537 MB; at 6 GB of input CPU 4956 -> 3539 s, shuffle 17.12 -> 7.43 GB, spill 4.82 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 60 -> 22 s, peak JVM execution memory of a task 1087 -> 671 MB; with hot keys, at 1 GB of input CPU 1005 -> 853 s, shuffle 2.87 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 478 -> 537 MB.

@@ -23,27 +23,36 @@ def _sort_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _break_ties(df: DataFrame, named: set[str]) -> DataFrame:
+    """Add a hash by which rows that agree in the ``named`` columns differ."""
+    if set(df.columns) <= named:
+        # Rows that tie are equal here, so their copies are counted and told apart by number.
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_TIE))
+        told = copies.withColumn(_TIE, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(_TIE))))
+        return told.withColumn(_TIE, F.xxhash64(*told.columns))
+    return df.withColumn(_TIE, F.xxhash64(*df.columns))
+
+
 def number_rows(df: DataFrame, order_by: list, partition_by: list[str] | None = None,
-                name: str = "row_no", start: int = 1, num_partitions: int | None = None) -> DataFrame:
+                name: str = "row_no", start: int = 1, num_partitions: int | None = None, unique: bool = False) -> DataFrame:
     """Add ``name``: ``start``, ``start + 1``, ... in ``order_by`` order within each group.
 
     ``order_by`` holds column names or sort expressions (``F.col("x").desc_nulls_last()``).
     Rows that tie on ``order_by`` get distinct numbers in an unspecified order: a hash of
     the row joins the range keys, so rows that tie still spread over partitions, and a
-    retried task sends each row where it went before.
+    retried task sends each row where it went before.  ``unique`` promises that no two rows of
+    a group tie, as when ``order_by`` holds an id; rows are then shuffled once, without a hash.
     Group columns are compared null-safely, so a null group is a group.
     """
     spark = df.sparkSession
     work_root(spark)
     groups = list(partition_by or [])
-    keys = [F.col(g).asc_nulls_first() for g in groups] + [_sort_col(c) for c in order_by] + [F.col(_TIE)]
-    if set(df.columns) <= {*groups, *(c for c in order_by if isinstance(c, str))}:
-        # Rows that tie are equal here, so their copies are counted and told apart by number.
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_TIE))
-        told = copies.withColumn(_TIE, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(_TIE))))
-        tied = told.withColumn(_TIE, F.xxhash64(*told.columns))
+    keys = [F.col(g).asc_nulls_first() for g in groups] + [_sort_col(c) for c in order_by]
+    if unique:
+        tied = df
     else:
-        tied = df.withColumn(_TIE, F.xxhash64(*df.columns))
+        tied = _break_ties(df, {*groups, *(c for c in order_by if isinstance(c, str))})
+        keys.append(F.col(_TIE))
     ranged = tied.repartitionByRange(num_partitions, *keys) if num_partitions else tied.repartitionByRange(*keys)
     placed = (ranged.sortWithinPartitions(*keys)
               .withColumn(_PID, F.spark_partition_id())

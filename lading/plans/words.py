@@ -127,11 +127,12 @@ def word_count_changelog(spark: SparkSession, root: str) -> DataFrame:
     occ = text_records(spark, root).select(
         "partition", "offset", F.posexplode(tokens_by_word("text")).alias("position", "word"))
     occ = occ.withColumn("position", F.col("position").cast("int"))
-    changes = number_rows(occ, ["partition", "offset", "position"], ["word"], name="running_count")
+    # Records are distinct, so partition, offset and position name one occurrence.
+    changes = number_rows(occ, ["partition", "offset", "position"], ["word"], name="running_count", unique=True)
     out = changes.select("partition", "offset", "position", "word", "running_count")
     path = run_dir(spark, "word_count_changelog", root)
     publish_archive(out.select(F.lit(CHANGELOG_TOPIC).alias("topic"), text_bytes("word").alias("key"),
                                long_bytes("running_count").alias("value"), F.col("partition").alias("src_partition"),
                                F.col("offset").alias("src_offset"), "position"),
-                    path, order_by=["src_partition", "src_offset", "position"])
+                    path, order_by=["src_partition", "src_offset", "position"], unique=True)
     return out

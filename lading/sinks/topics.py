@@ -20,13 +20,14 @@ def publish_kafka(records: DataFrame, servers: str, options: dict | None = None)
     writer.save()
 
 
-def publish_archive(records: DataFrame, path: str, partitions: int = 8, order_by: list[str] | None = None) -> None:
+def publish_archive(records: DataFrame, path: str, partitions: int = 8, order_by: list[str] | None = None,
+                    unique: bool = False) -> None:
     """Append (topic, key, value) rows to a topic archive partitioned by topic.
 
     Like a producer with a key partitioner: equal keys of a topic go to one partition
     (null keys are spread), and each partition's offsets continue from its current end
     without gaps.  Rows of a key keep the order of the ``order_by`` columns (default:
-    their current order).
+    their current order).  ``unique`` promises that no two rows agree in all of them.
     """
     spark = records.sparkSession
     src = records
@@ -37,7 +38,7 @@ def publish_archive(records: DataFrame, path: str, partitions: int = 8, order_by
     part = F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions))) \
         .otherwise(F.pmod(spread, F.lit(partitions))).cast("int")
     placed = number_rows(src.withColumn("partition", part), order_by, ["topic", "partition"],
-                         name="offset", start=0)
+                         name="offset", start=0, unique=unique)
     existing = read_if_exists(spark, path, MESSAGE_SCHEMA)
     if existing is not None:
         ends = broadcast_if_small(end_offsets(existing))

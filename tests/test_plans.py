@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from lading.operators.messages import MESSAGE_SCHEMA
 from lading.plans import messages, retries, sales, statements, users, words
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition")
@@ -82,3 +83,16 @@ def test_numbered_rows_are_joined_to_a_broadcast_slice_list(spark):
     from lading.operators.numbering import number_rows
     plan = _plan(number_rows(spark.range(0, 500), ["id"], name="n"))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "Window" not in plan, plan
+
+
+def test_changelog_moves_word_occurrences_once_to_number_them(spark, scratch, monkeypatch):
+    texts = {(0, 0): b"b a b", (0, 1): None, (0, 2): b" ", (1, 0): b"a, B"}
+    rows = [(None, text, "text-lines", *place, None) for place, text in texts.items()] + [(b"k", b"a", "other", 0, 3, None)]
+    spark.createDataFrame(rows + rows, MESSAGE_SCHEMA).write.parquet(f"{scratch}/topic_messages.parquet")
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(_plan(df)) or checkpoint(df))
+    got = [tuple(r) for r in words.word_count_changelog(spark, scratch).collect()]
+    assert sorted(got) == [(0, 0, 0, "b", 1), (0, 0, 1, "a", 1), (0, 0, 2, "b", 2), (1, 0, 0, "a", 2), (1, 0, 1, "b", 3)]
+    # One exchange removes copies of records, one sorts the occurrences.
+    assert plans[0].count("Exchange ") == 2, plans[0]
