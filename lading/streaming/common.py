Record de-duplication (publish_atomic): pass keys and values through Python as tables too

Symptom: publish_atomic took 2,125 CPU seconds per GB of input, nearly all of it in Python workers.
Evidence: the step that drops repeated records took 1,888 Python seconds a GB; it still turned records with a key or value into Python objects row by row.
Fix: texts and bytes now pass as pandas tables; other types still go row by row, as pandas would change some. Streams send Python 4 MB at a time unless the session has a limit, so long values need less memory. A checkpoint begun by the old step is refused at restart and needs a new one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1132 -> 545 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 92 -> 37 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5762 -> 2005 s, shuffle 3.16 -> 3.16 GB, spill 1.78 -> 1.82 GB, read 3.65 -> 3.65 GB, longest task 481 -> 151 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1133 -> 538 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 88 -> 39 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -29,6 +29,7 @@ def stream_files(spark: SparkSession, path: str, schema: str, fmt: str = "parque
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
@@ -37,7 +38,8 @@ def _state_settings(spark: SparkSession, state_partitions: int | None):
 
     State is split into ``state_partitions`` parts (default: the cluster's parallelism,
     not the batch default of 200 shuffle partitions) and kept in RocksDB unless the
-    session names another store.
+    session names another store.  Rows go to Python in batches of 4 MB, unless the session
+    has its own limit, as a worker holds several batches at once.
     """
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
@@ -45,9 +47,14 @@ def _state_settings(spark: SparkSession, state_partitions: int | None):
     default_store = not chosen or chosen.endswith("HDFSBackedStateStoreProvider")
     if default_store:
         spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+    own_limit = spark.conf.get(BATCH_BYTES, None)
+    if own_limit is None:
+        spark.conf.set(BATCH_BYTES, "4m")
     try:
         yield
     finally:
+        if own_limit is None:
+            spark.conf.unset(BATCH_BYTES)
         spark.conf.set("spark.sql.shuffle.partitions", old)
         if default_store and chosen:
             spark.conf.set(STATE_PROVIDER, chosen)

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import BinaryType, StringType
 
 from lading.operators.messages import MESSAGE_SCHEMA, RECORD_ID
 from lading.session import run_dir, ship_package
@@ -70,7 +71,8 @@ class FirstDeliveriesByTable(FirstDeliveries):
         self._seen.load()
         for table in tables:
             new = [self._seen.add(offset) for offset in table["offset"]]
-            yield table.loc[new, self._columns]
+            # The block comes last.  Names are set again, as Spark changes those like "_key".
+            yield table.loc[new].iloc[:, :-1].set_axis(self._columns, axis=1)
         self._seen.save()
 
 
@@ -83,15 +85,16 @@ def by_block(stream: DataFrame):
 def once_per_record(stream: DataFrame, within: str | None = None) -> DataFrame:
     """Drop copies of a record across the stream, at any distance from the first.
 
-    Select the columns that are needed before: rows pass through Python whole.  Record ids alone
-    pass as tables, which takes much less time than row by row.  With ``within`` (for example
+    Select the columns that are needed before: rows pass through Python whole.  Record ids,
+    texts and bytes pass as tables, which takes much less time than row by row; pandas would
+    change other types, such as whole numbers with nulls.  With ``within`` (for example
     ``"2 days"``) copies are only looked for while the producer time of their record is within
     that delay of the watermark, and no state is kept for longer.
     """
     if within:
         return stream.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(RECORD_ID)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema)
-    if set(stream.columns) <= set(RECORD_ID):
+    if all(f.name in RECORD_ID or f.dataType in (StringType(), BinaryType()) for f in stream.schema):
         return by_block(stream).transformWithStateInPandas(FirstDeliveriesByTable(stream.columns), schema, "Append", "None")
     return by_block(stream).transformWithState(FirstDeliveries(), schema + ", _block bigint", "Append", "None").drop("_block")
 

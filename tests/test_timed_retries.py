@@ -181,3 +181,19 @@ def test_record_ids_pass_as_tables(spark, scratch):
         drain(once.writeStream.format("parquet").option("path", scratch + "/once"), scratch + "/checkpoint")
     got = [(r.topic, r.partition, r.offset) for r in spark.read.parquet(scratch + "/once").collect()]
     assert sorted(got, key=repr) == sorted({record for wave in waves for record in wave}, key=repr)
+
+
+def test_payload_passes_unchanged(spark, scratch):
+    # Made up for the test: missing and damaged texts, a copy, and a whole number that a float cannot hold.
+    payload = [(None, None), (b"", b"\xff\xfe"), (b"k", None), (None, b"v"), (b"k", b"v")]
+    rows = [(*p, "T", 0, i, START, None if i else 2 ** 53 + 1) for i, p in enumerate(payload)]
+    spark.createDataFrame(rows + rows[1:2], MESSAGE_SCHEMA + ", size bigint").coalesce(1).write.parquet(scratch + "/log")
+    stream = stream_files(spark, scratch + "/log", MESSAGE_SCHEMA + ", size bigint").withColumnRenamed("key", "_key")
+    for columns, by_row in ((["value", "topic", "_key", "partition", "offset"], False), (["topic", "partition", "offset", "size", "timestamp"], True)):
+        once = deliveries.once_per_record(stream.select(columns))
+        assert ("python_row" in once._jdf.queryExecution().analyzed().toString()) == by_row
+        out = f"{scratch}/once-{by_row}"
+        drain(once.writeStream.format("parquet").option("path", out), out + "-checkpoint")
+        got = spark.read.parquet(out).select(columns).collect()
+        want = spark.read.parquet(scratch + "/log").withColumnRenamed("key", "_key").select(columns).distinct().collect()
+        assert sorted(got, key=repr) == sorted(want, key=repr) and len(got) == len(payload)
